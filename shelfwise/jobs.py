@@ -3,14 +3,17 @@
 ``data_dir`` holds the eight exported retail tables as Parquet.  Filtered
 reports run with the dashboard's default choice: every dimension ``All`` and
 the data's own first and last sales day, which selects the same receipts as
-an open range.
+an open range.  Jobs that write (loading, export, dashboard refresh, upsert,
+ingest) put their output under the shared folder named by
+``spark.checkpoint.dir`` and return what they wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.plans import reports
+from shelfwise.operators.joins import enriched_sales_lines, product_sales
+from shelfwise.plans import audits, lookups, reports, summaries, trends
 from shelfwise.sources.tables import Tables, read_tables
 
 
@@ -18,6 +21,8 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return read_tables(spark, data_dir)
 
 
+# --- the five reports, filtered form with the default choice ---
+
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category revenue leaders for the default filter choice."""
     return reports.category_revenue(_tables(spark, data_dir))
@@ -43,6 +48,8 @@ def promotion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.promotion_candidates(_tables(spark, data_dir))
 
 
+# --- the five reports, all-time form ---
+
 def category_revenue_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time category revenue."""
     return reports.category_revenue_all(_tables(spark, data_dir))
@@ -66,3 +73,222 @@ def warehouse_category_revenue_all(spark: SparkSession, data_dir: str) -> DataFr
 def promotion_candidates_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time promotion candidates."""
     return reports.promotion_candidates_all(_tables(spark, data_dir))
+
+
+# --- figures and chart series shown with the reports ---
+
+def report_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metric tiles of the three all-time revenue reports."""
+    t = _tables(spark, data_dir)
+    return summaries.report_metric_summary([
+        ("category_revenue_all", reports.category_revenue_all(t), "total_revenue"),
+        ("warehouse_performance_all", reports.warehouse_performance_all(t), "total_revenue"),
+        ("warehouse_category_revenue_all", reports.warehouse_category_revenue_all(t),
+         "category_revenue"),
+    ])
+
+
+def category_strongest_weakest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strongest and weakest category of the default view, with the insight sentence."""
+    df = reports.category_revenue(_tables(spark, data_dir))
+    return summaries.strongest_weakest(df, "category_name", "total_revenue", "category",
+                                       ["category_name", "department_code"])
+
+
+def warehouse_strongest_weakest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strongest and weakest warehouse of the default view, with the insight sentence."""
+    df = reports.warehouse_performance(_tables(spark, data_dir))
+    return summaries.strongest_weakest(df, "warehouse_name", "total_revenue", "warehouse",
+                                       ["warehouse_name", "warehouseid"])
+
+
+def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerted, Restock Now and Out of Stock counts of all restock alerts."""
+    return summaries.alert_counts(reports.restock_alerts_all(_tables(spark, data_dir)))
+
+
+def stock_vs_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long form of all restock alerts: stock and reorder level as two rows."""
+    return summaries.stock_vs_reorder(reports.restock_alerts_all(_tables(spark, data_dir)))
+
+
+def weakest_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest-revenue warehouse/category pair of the default view, with a sentence."""
+    df = reports.warehouse_category_revenue(_tables(spark, data_dir))
+    return summaries.weakest_combination(df)
+
+
+def flagged_promotion_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged promotion rows of the default view, and whether any is flagged."""
+    return summaries.flagged_promotion_count(reports.promotion_candidates(_tables(spark, data_dir)))
+
+
+def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category name's share of revenue in the default view."""
+    return summaries.revenue_share(reports.category_revenue(_tables(spark, data_dir)))
+
+
+def warehouse_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per warehouse name and region in the default warehouse view."""
+    df = reports.warehouse_performance(_tables(spark, data_dir))
+    return summaries.series_totals(df, "warehouse_name", "total_revenue", "region",
+                                   total_type=summaries.TOTAL_TYPE)
+
+
+def warehouse_category_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per warehouse-category label and region in the default pair view."""
+    df = reports.warehouse_category_revenue(_tables(spark, data_dir))
+    return summaries.warehouse_category_series(df)
+
+
+def stock_vs_reorder_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product name and metric of the stock-versus-reorder long form."""
+    long_form = summaries.stock_vs_reorder(reports.restock_alerts_all(_tables(spark, data_dir)))
+    return summaries.series_totals(long_form, "product_name", "units", "metric", total="units",
+                                   total_type="long")
+
+
+def promotion_stock_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current stock per product name and label in the default promotion view."""
+    df = reports.promotion_candidates(_tables(spark, data_dir))
+    return summaries.series_totals(df, "product_name", "stockquantity",
+                                   "promotion_recommendation", total="stock", total_type="long")
+
+
+# --- filter choices ---
+
+def distinct_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct warehouse regions, sorted, NULL last."""
+    return lookups.distinct_regions(_tables(spark, data_dir).warehouse)
+
+
+def warehouse_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouses (id, name) sorted by name."""
+    return lookups.warehouse_list(_tables(spark, data_dir).warehouse)
+
+
+def category_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories (id, name) sorted by name."""
+    return lookups.category_list(_tables(spark, data_dir).category)
+
+
+def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sales day."""
+    return lookups.date_bounds(_tables(spark, data_dir).salestransaction)
+
+
+def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All, then the non-NULL values of each dimension filter in order."""
+    t = _tables(spark, data_dir)
+    return lookups.filter_options(t.warehouse, t.category)
+
+
+# --- shared building blocks ---
+
+def inventory_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock row with attributes and status, Healthy included."""
+    return trends.inventory_positions_with_status(_tables(spark, data_dir))
+
+
+def product_units_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain-wide lines and units per product over the whole date range."""
+    return product_sales(_tables(spark, data_dir)).select(
+        "productid", "all_lines", "kept_lines", "units_sold"
+    )
+
+
+def seasonal_product_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winter and summer mentions per product."""
+    return trends.seasonal_product_flags(_tables(spark, data_dir).product)
+
+
+def sales_lines_enriched_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The denormalised line table, not written (see ``sales_lines_enriched``)."""
+    return enriched_sales_lines(_tables(spark, data_dir))
+
+
+# --- audits ---
+
+def dangling_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and dangling keys per foreign-key relation."""
+    return audits.dangling_reference_audit(_tables(spark, data_dir))
+
+
+def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct rows and repeated keys per table."""
+    return audits.duplicate_row_audit(_tables(spark, data_dir))
+
+
+def receipt_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header totals next to the sums of their lines."""
+    return audits.receipt_total_reconciliation(_tables(spark, data_dir))
+
+
+# --- trends and rankings ---
+
+def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, units and receipts per category name and month."""
+    return trends.monthly_category_revenue(_tables(spark, data_dir))
+
+
+def warehouse_monthly_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly header revenue per warehouse with month-over-month change."""
+    return trends.warehouse_monthly_revenue_change(_tables(spark, data_dir))
+
+
+def region_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by region and category with subtotals and a grand total."""
+    return trends.region_category_rollup(_tables(spark, data_dir))
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five best-selling products per category, ties kept."""
+    return trends.top_products_per_category(_tables(spark, data_dir))
+
+
+def weakest_pairs_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three lowest-revenue warehouse/category pairs per region, ties kept."""
+    pairs = reports.warehouse_category_unsorted(_tables(spark, data_dir), all_time=True)
+    return trends.weakest_pairs_per_region(pairs)
+
+
+def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products by revenue with cumulative revenue and share."""
+    return trends.product_revenue_pareto(_tables(spark, data_dir))
+
+
+def warehouse_daily_revenue_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily header revenue per warehouse with a trailing seven-day sum."""
+    return trends.warehouse_daily_revenue_rolling(_tables(spark, data_dir))
+
+
+def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average daily units and days of stock left per stock row."""
+    return trends.days_of_cover(_tables(spark, data_dir))
+
+
+def supplier_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerted stock rows and products per supplier, by urgency."""
+    return trends.supplier_alert_exposure(_tables(spark, data_dir))
+
+
+def stock_status_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock rows per region, category and status."""
+    return trends.stock_status_by_region(trends.inventory_positions_with_status(
+        _tables(spark, data_dir)))
+
+
+def category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units and amounts per category."""
+    return trends.category_returns(_tables(spark, data_dir))
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts per basket size with their average total."""
+    return trends.basket_size_distribution(_tables(spark, data_dir))
+
+
+def promotion_label_counts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time promotion positions per region and label."""
+    promo = reports.promotion_positions(_tables(spark, data_dir))
+    return trends.promotion_label_counts_by_region(promo)
