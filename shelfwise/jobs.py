@@ -292,3 +292,131 @@ def promotion_label_counts_by_region(spark: SparkSession, data_dir: str) -> Data
     """All-time promotion positions per region and label."""
     promo = reports.promotion_positions(_tables(spark, data_dir))
     return trends.promotion_label_counts_by_region(promo)
+
+
+# --- loading, writing and merging ---
+
+def _out(spark: SparkSession, name: str) -> str:
+    from shelfwise.session import work_dir
+
+    return work_dir(spark, name)
+
+
+def load_retail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the eight raw tables, write them under the ``retail`` namespace, count rows."""
+    from shelfwise.sources.loading import load_retail_tables as load
+
+    return load(spark, data_dir, _out(spark, "retail_tables"))
+
+
+def sales_lines_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the denormalised line table for the reports to reuse, and return it."""
+    from shelfwise.sources.writing import publish
+
+    _, written = publish(enriched_sales_lines(_tables(spark, data_dir)),
+                         _out(spark, "sales_lines_enriched"), "sales_lines_enriched")
+    return written
+
+
+def all_time_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five all-time reports, one folder each; rows written per report."""
+    from shelfwise.plans.dashboard import all_time_report_export as export
+
+    return export(_tables(spark, data_dir), _out(spark, "all_time_reports"))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the five filtered reports for the default choice; return the 13 figures."""
+    from shelfwise.operators.filters import Filters
+    from shelfwise.plans.dashboard import dashboard_refresh as refresh
+
+    return refresh(_tables(spark, data_dir), Filters(), _out(spark, "dashboard"))
+
+
+def receipt_header_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the receipt headers into an empty keyed table; return the merged table."""
+    from shelfwise.plans.upsert import receipt_header_upsert as upsert
+
+    return upsert(spark, _tables(spark, data_dir).salestransaction, _out(spark, "receipts"))
+
+
+def parameterized_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category revenue through SQL text with bound parameters, default choice."""
+    from shelfwise.plans.lookups import date_bounds
+    from shelfwise.sources.sql import CATEGORY_REVENUE_BY_CHOICE_SQL, run_on_tables
+
+    tables = _tables(spark, data_dir)
+    bounds = date_bounds(tables.salestransaction).first()
+    params = {"region": "All", "warehouse": "All", "category": "All",
+              "start_date": bounds["min_date"], "end_date": bounds["max_date"]}
+    return run_on_tables(tables, CATEGORY_REVENUE_BY_CHOICE_SQL, params)
+
+
+# --- streams ---
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = _out(spark, name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def _source(spark: SparkSession, data_dir: str, table: str) -> str:
+    from shelfwise.sources.tables import table_location
+    from shelfwise.streaming.changelog import as_stream_source
+
+    return as_stream_source(table_location(spark, data_dir, table))
+
+
+def receipt_line_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the receipt-line files as a stream; return the appended lines table."""
+    from shelfwise.streaming.changelog import run_to_end
+    from shelfwise.streaming.ingest import ingested_lines, start_line_ingest
+
+    out, checkpoint = _stream_dirs(spark, "line_ingest")
+    run_to_end(start_line_ingest(spark, _source(spark, data_dir, "salestransactionitem"), out,
+                                 checkpoint))
+    return ingested_lines(spark, out)
+
+
+def streaming_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time category revenue kept current from the line stream."""
+    from shelfwise.streaming import aggregates as S
+    from shelfwise.streaming.changelog import run_to_end
+
+    out, checkpoint = _stream_dirs(spark, "streaming_category_revenue")
+    lines = S.line_stream(spark, _source(spark, data_dir, "salestransactionitem"))
+    for query in S.start_category_revenue(lines, _tables(spark, data_dir), out, checkpoint):
+        run_to_end(query)
+    return S.category_revenue_result(spark, out)
+
+
+def streaming_warehouse_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-warehouse header revenue kept current from the header stream."""
+    from shelfwise.streaming import aggregates as S
+    from shelfwise.streaming.changelog import run_to_end
+
+    out, checkpoint = _stream_dirs(spark, "streaming_warehouse_revenue")
+    headers = S.header_stream(spark, _source(spark, data_dir, "salestransaction"))
+    run_to_end(S.start_warehouse_revenue(headers, out, checkpoint))
+    return S.warehouse_revenue_result(spark, out, _tables(spark, data_dir).warehouse)
+
+
+def streaming_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running chain-wide units per product from the line stream."""
+    from shelfwise.streaming import aggregates as S
+    from shelfwise.streaming.changelog import run_to_end
+
+    out, checkpoint = _stream_dirs(spark, "streaming_product_units")
+    lines = S.line_stream(spark, _source(spark, data_dir, "salestransactionitem"))
+    run_to_end(S.start_product_units(lines, out, checkpoint))
+    return S.product_units_result(spark, out)
+
+
+def streaming_daily_warehouse_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily header revenue per warehouse by event day from the header stream."""
+    from shelfwise.streaming import aggregates as S
+    from shelfwise.streaming.changelog import run_to_end
+
+    out, checkpoint = _stream_dirs(spark, "streaming_daily_warehouse_revenue")
+    headers = S.header_stream(spark, _source(spark, data_dir, "salestransaction"))
+    run_to_end(S.start_daily_warehouse_revenue(headers, out, checkpoint))
+    return S.daily_warehouse_revenue_result(spark, out)

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field, fields, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from shelfwise.schema import EXPORTED_NAMES, SCHEMAS
 
@@ -108,12 +109,20 @@ def read_tables(spark: SparkSession, base_dir: str, file_format: str = "parquet"
 
 
 def _read_one(spark: SparkSession, base: str, exported: str, file_format: str) -> DataFrame:
-    candidates = [f"{base}/{exported}.{file_format}", f"{base}/{exported}"]
+    path = table_location(spark, base, exported, file_format)
+    return spark.read.format(file_format).load(path)
+
+
+def table_location(spark: SparkSession, base: str, exported: str,
+                   file_format: str = "parquet") -> str:
+    """The path of table ``exported`` under ``base``: ``<name>.<format>`` or ``<name>``."""
+    candidates = [f"{base.rstrip('/')}/{exported}.{file_format}", f"{base.rstrip('/')}/{exported}"]
     last_error: Exception | None = None
     for path in candidates:
         try:
-            return spark.read.format(file_format).load(path)
-        except Exception as exc:  # a missing path raises AnalysisException
+            spark.read.format(file_format).load(path)
+            return path
+        except AnalysisException as exc:
             last_error = exc
     raise FileNotFoundError(f"table {exported} not found under {base}") from last_error
 
