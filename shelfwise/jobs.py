@@ -420,3 +420,47 @@ def streaming_daily_warehouse_revenue(spark: SparkSession, data_dir: str) -> Dat
     headers = S.header_stream(spark, _source(spark, data_dir, "salestransaction"))
     run_to_end(S.start_daily_warehouse_revenue(headers, out, checkpoint))
     return S.daily_warehouse_revenue_result(spark, out)
+
+
+# --- approximate answers and market-basket analysis ---
+
+def approx_receipts_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct receipts per category, exact for small categories."""
+    from shelfwise.plans.approximate import approx_receipts_per_category as approx
+
+    return approx(_tables(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on at least 1% of receipt lines, from one pass over the lines."""
+    from shelfwise.plans.approximate import approx_top_products as top
+
+    return top(_tables(spark, data_dir))
+
+
+def approx_receipt_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of receipt totals per region."""
+    from shelfwise.plans.approximate import approx_receipt_value_quantiles as quantiles
+
+    return quantiles(_tables(spark, data_dir))
+
+
+def frequent_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs bought together on at least 0.1% of baskets."""
+    from shelfwise.plans.baskets import frequent_product_pairs as pairs
+
+    return pairs(_tables(spark, data_dir))
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules X -> y from frequent product sets (support 0.1%, confidence 20%)."""
+    from shelfwise.plans.baskets import association_rules as rules
+
+    return rules(_tables(spark, data_dir))
+
+
+def supplier_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products grouped by shared supply relations."""
+    from shelfwise.plans.components import supplier_product_components as components
+
+    return components(_tables(spark, data_dir))
