@@ -464,3 +464,26 @@ def supplier_product_components(spark: SparkSession, data_dir: str) -> DataFrame
     from shelfwise.plans.components import supplier_product_components as components
 
     return components(_tables(spark, data_dir))
+
+
+# --- forecasting, segmentation and learned scoring ---
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-week unit forecast per stock position from a 26-week linear trend."""
+    from shelfwise.plans.forecast import product_demand_forecast as forecast
+
+    return forecast(_tables(spark, data_dir))
+
+
+def product_sales_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products clustered into four sales segments."""
+    from shelfwise.plans.segments import product_sales_segments as segments
+
+    return segments(_tables(spark, data_dir))
+
+
+def promotion_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned risk that each stock position sells nothing over the next 90 days."""
+    from shelfwise.plans.scoring import promotion_scoring_model as score
+
+    return score(_tables(spark, data_dir))
