@@ -5,7 +5,8 @@ reports run with the dashboard's default choice: every dimension ``All`` and
 the data's own first and last sales day, which selects the same receipts as
 an open range.  Jobs that write (loading, export, dashboard refresh, upsert,
 ingest) put their output under the shared folder named by
-``spark.checkpoint.dir`` and return what they wrote.
+``spark.checkpoint.dir`` and return what they wrote.  Each job first applies
+the join-planning settings of ``shelfwise.session`` to the session it is given.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.joins import enriched_sales_lines, product_sales
 from shelfwise.plans import audits, lookups, reports, summaries, trends
+from shelfwise.session import apply_join_planning
 from shelfwise.sources.tables import Tables, read_tables
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
+    apply_join_planning(spark)
     return read_tables(spark, data_dir)
 
 

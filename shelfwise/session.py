@@ -5,6 +5,13 @@ shuffle partitions and splits skewed ones; the chain's best seller alone
 carries about a tenth of all receipt lines, so skew-join splitting matters.
 Jobs that need to cut lineage or stage data write under the folder the
 cluster names in ``spark.checkpoint.dir``; a test session may set its own.
+
+Broadcasts follow two rules.  The static planner never broadcasts on its own,
+because it sizes tables from compressed file sizes, which can understate a
+fact table by an order of magnitude.  A join side is broadcast either
+because a row count proved it small (dimension tables, see
+``bounded_broadcast``) or because adaptive execution measured its actual
+shuffle output below the adaptive threshold at run time.
 """
 
 from __future__ import annotations
@@ -14,16 +21,30 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_CONF: dict[str, str] = {
+# Runtime SQL settings the jobs are planned for; safe to set on a live session.
+JOIN_PLANNING_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+}
+
+RECOMMENDED_CONF: dict[str, str] = {
+    **JOIN_PLANNING_CONF,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def apply_join_planning(spark: SparkSession) -> None:
+    """Set the join-planning settings above on a running session."""
+    for key, value in JOIN_PLANNING_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "shelfwise",

@@ -1,9 +1,12 @@
 """The eight retail tables as one bundle of typed DataFrames.
 
 ``read_tables`` scans a folder of Parquet tables (or catalog tables under a
-namespace), casts every column to its declared type and fails on a missing
-column.  Casting to a type a column already has is removed by the optimizer,
-so filters and column pruning still reach the Parquet scan.
+namespace).  By default it reads with the declared schemas, which needs no
+schema-discovery job; with ``validate=True`` it discovers each file's own
+schema, fails on a missing column and casts every column to its declared
+type, as the loading job does once for raw exports.  Casting to a type a
+column already has is removed by the optimizer, so filters and column
+pruning still reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -38,15 +41,30 @@ def conform(df: DataFrame, schema: StructType, table: str = "table") -> DataFram
     )
 
 
+# Size proofs already made, keyed by the exact list of input files (files of
+# a table are replaced, never edited in place, so a new file list is a new key).
+_PROVEN: dict[tuple[tuple[str, ...], int], bool] = {}
+
+
+def is_provably_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    files = tuple(sorted(df.inputFiles()))
+    key = (files, max_rows)
+    if files and key in _PROVEN:
+        return _PROVEN[key]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if files:
+        _PROVEN[key] = small
+    return small
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast if it provably has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger input is returned
-    unmarked, so the join is planned as a shuffle join instead.
+    A larger input is returned unmarked, so the join is planned as a shuffle
+    join instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_provably_small(df, max_rows) else df
 
 
 @dataclass(frozen=True)
@@ -95,32 +113,51 @@ def tables_from_frames(frames: dict[str, DataFrame]) -> Tables:
     return Tables(**by_logical)
 
 
-def read_tables(spark: SparkSession, base_dir: str, file_format: str = "parquet") -> Tables:
+def read_tables(spark: SparkSession, base_dir: str, file_format: str = "parquet",
+                validate: bool = False) -> Tables:
     """Scan the eight tables stored as ``<base_dir>/<exported name>.<format>``.
 
     A folder without the extension is accepted too, as Spark writes tables as
-    folders of part files.
+    folders of part files.  ``validate`` discovers the stored schemas and
+    rejects a missing column instead of reading it as NULL.
     """
     frames = {}
     base = base_dir.rstrip("/")
     for logical, exported in EXPORTED_NAMES.items():
-        frames[logical] = _read_one(spark, base, exported, file_format)
+        schema = None if validate else SCHEMAS[logical]
+        frames[logical] = _read_one(spark, base, exported, file_format, schema)
     return tables_from_frames(frames)
 
 
-def _read_one(spark: SparkSession, base: str, exported: str, file_format: str) -> DataFrame:
-    path = table_location(spark, base, exported, file_format)
-    return spark.read.format(file_format).load(path)
+def _reader(spark: SparkSession, file_format: str, schema: StructType | None):
+    reader = spark.read.format(file_format)
+    return reader.schema(schema) if schema is not None else reader
+
+
+def _read_one(spark: SparkSession, base: str, exported: str, file_format: str,
+              schema: StructType | None) -> DataFrame:
+    last_error: Exception | None = None
+    for path in _candidates(base, exported, file_format):
+        try:
+            return _reader(spark, file_format, schema).load(path)
+        except AnalysisException as exc:
+            last_error = exc
+    raise FileNotFoundError(f"table {exported} not found under {base}") from last_error
+
+
+def _candidates(base: str, exported: str, file_format: str) -> list[str]:
+    return [f"{base.rstrip('/')}/{exported}.{file_format}", f"{base.rstrip('/')}/{exported}"]
 
 
 def table_location(spark: SparkSession, base: str, exported: str,
                    file_format: str = "parquet") -> str:
     """The path of table ``exported`` under ``base``: ``<name>.<format>`` or ``<name>``."""
-    candidates = [f"{base.rstrip('/')}/{exported}.{file_format}", f"{base.rstrip('/')}/{exported}"]
+    logical = {v: k for k, v in EXPORTED_NAMES.items()}.get(exported)
+    schema = SCHEMAS.get(logical) if logical else None
     last_error: Exception | None = None
-    for path in candidates:
+    for path in _candidates(base, exported, file_format):
         try:
-            spark.read.format(file_format).load(path)
+            _reader(spark, file_format, schema).load(path)
             return path
         except AnalysisException as exc:
             last_error = exc
