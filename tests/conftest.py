@@ -122,3 +122,14 @@ def make_tables(spark: SparkSession, rows: dict | None = None, **extra_rows) ->
 @pytest.fixture(scope="session")
 def fixture_tables(spark) -> Tables:
     return make_tables(spark)
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode)
+    return buffer.getvalue()
