@@ -306,10 +306,15 @@ def _out(spark: SparkSession, name: str) -> str:
 
 
 def load_retail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the eight raw tables, write them under the ``retail`` namespace, count rows."""
+    """Type the eight raw tables, write them under the ``retail`` namespace, count rows.
+
+    Large tables are bucketed on their join keys into as many buckets as the
+    session's shuffle partitions.
+    """
     from shelfwise.sources.loading import load_retail_tables as load
 
-    return load(spark, data_dir, _out(spark, "retail_tables"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return load(spark, data_dir, _out(spark, "retail_tables"), buckets=buckets)
 
 
 def sales_lines_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,3 +188,24 @@ def test_declared_schema_read_matches_validated_read(spark, data_root):
     for name in SCHEMAS:
         assert getattr(fast, name).schema == getattr(checked, name).schema
         assert getattr(fast, name).count() == getattr(checked, name).count()
+
+
+def test_bucketed_load_joins_lines_to_headers_without_a_shuffle(spark, data_root, tmp_path):
+    from conftest import plan_text
+
+    from shelfwise.sources.tables import read_catalog_tables
+
+    namespace = f"bucketed_{uuid.uuid4().hex[:6]}"
+    load_retail_tables(spark, f"{data_root}/sf0.001", str(tmp_path / "typed"), namespace,
+                       buckets=4).collect()
+    tables = read_catalog_tables(spark, namespace)
+    report = R.category_revenue_all(tables)
+    plan = plan_text(report, "simple")
+    join = plan.index("SortMergeJoin [transactionid")
+    below = plan[join:]
+    lines_scan = below.index("salestransactionitem[")
+    headers_scan = below.index("salestransaction[")
+    assert "Exchange" not in below[:max(lines_scan, headers_scan)]
+    plain = R.category_revenue_all(read_tables(spark, f"{data_root}/sf0.001"))
+    assert sorted(map(tuple, report.collect()), key=repr) == \
+        sorted(map(tuple, plain.collect()), key=repr)
