@@ -3,8 +3,10 @@
 All are single-key equi-joins.  Dimension tables (warehouse, category) are
 broadcast once their size is proven small; product, supplier, header and line
 tables grow with the data and are left to shuffle joins, which adaptive
-execution may still turn into broadcasts from run-time sizes and splits when
-one key (the best seller) dominates.  Filter choices are applied to the
+execution may still turn into broadcasts from measured run-time sizes.  The
+line-to-product join salts hot products explicitly, so a product holding a
+third of all lines is spread over every shuffle partition even where
+adaptive skew splitting cannot act (for example with bucketed products).  Filter choices are applied to the
 smallest table that carries the filtered column, before it is joined, which
 is equivalent for inner joins and lets the bounds reach the scans.
 """
@@ -27,6 +29,50 @@ from shelfwise.sources.tables import Tables
 
 NO_FILTERS = Filters()
 
+# A key holding at least this share of a fact table's rows is "hot".
+HOT_KEY_SUPPORT = 0.01
+
+
+# --- skew: hot keys and salted joins ---
+
+def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> DataFrame:
+    """Keys that may hold at least ``support`` of the rows of ``df``.
+
+    One pass with Spark's frequent-items aggregate: every key at or above the
+    support is found, along with at most a few false candidates, and the
+    result never exceeds 1/support keys, so it is safe to broadcast.
+    """
+    found = df.select(key).stat.freqItems([key], support)
+    return found.select(F.explode(f"{key}_freqItems").alias(key)).filter(F.col(key).isNotNull())
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                hot: DataFrame | None = None, salts: int | None = None,
+                spread_by: list[str] | None = None) -> DataFrame:
+    """Many-to-one join that spreads each hot key of ``big`` over ``salts`` partitions.
+
+    Rows of ``big`` with a hot key get a salt from a hash of ``spread_by``;
+    the matching rows of ``small`` (one per key) are repeated once per salt.
+    Other keys keep salt 0, so only hot keys are replicated.  The answer is
+    the plain join's: each row of ``big`` meets every ``small`` row of its key
+    exactly once, whatever salt it drew.
+    """
+    if hot is None:
+        return big.join(small, key, how)
+    spark = big.sparkSession
+    salts = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    marks = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    spread = [F.col(c) for c in (spread_by or big.columns)]
+    salted_big = big.join(marks, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
+        .otherwise(F.lit(0))
+    ).drop("_hot")
+    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+        F.array(F.lit(0)))
+    salted_small = small.join(marks, key, "left").withColumn(
+        "_salt", F.explode(replicas)).drop("_hot")
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
+
 
 # --- dimensions, renamed so that no two joined tables share a "name" column ---
 
@@ -76,16 +122,19 @@ def headers_with_warehouse(tables: Tables, filters: Filters = NO_FILTERS,
 # --- J1: one row per receipt line with all its attributes ---
 
 def sales_lines(tables: Tables, filters: Filters = NO_FILTERS, with_warehouse: bool = True,
-                require_date: bool = True) -> DataFrame:
+                require_date: bool = True, spread_hot_products: bool = True) -> DataFrame:
     """Receipt lines inner-joined to header, warehouse, product and category.
 
     A NULL or dangling key at any step drops the line; repeated lines stay.
     With ``with_warehouse`` False the warehouse join and every header
     condition are skipped (all-time forms): the header only has to exist.
     ``require_date`` drops headers without a date, as any date range does.
+    The product join salts hot products (the best seller alone holds about
+    a tenth of all lines) unless ``spread_hot_products`` is False.
     """
     lines = tables.salestransactionitem
     products = product_categories(tables, filters)
+    hot = hot_keys(lines, "productid") if spread_hot_products else None
     if with_warehouse:
         headers = headers_with_warehouse(tables, filters, strict_dates=require_date)
         joined = lines.join(headers, "transactionid", "inner")
@@ -93,7 +142,8 @@ def sales_lines(tables: Tables, filters: Filters = NO_FILTERS, with_warehouse: b
         # Headers are unique on transactionid, so an inner join only tests existence.
         joined = lines.join(tables.salestransaction.select("transactionid"), "transactionid",
                             "left_semi")
-    return joined.join(products, "productid", "inner")
+    return salted_join(joined, products, "productid", "inner", hot,
+                       spread_by=["transactionid", "quantity", "subtotal"])
 
 
 def enriched_sales_lines(tables: Tables) -> DataFrame:

@@ -22,9 +22,11 @@ from shelfwise.functions.expressions import (
 )
 from shelfwise.operators.filters import near_reorder_filter
 from shelfwise.operators.joins import (
+    hot_keys,
     inventory_positions,
     product_categories,
     sales_lines,
+    salted_join,
     warehouse_attributes,
 )
 from shelfwise.operators.windows import global_running_total, rank_within_groups
@@ -46,9 +48,10 @@ def monthly_category_revenue(tables: Tables) -> DataFrame:
     dated = tables.salestransaction.select("transactionid", "transactiondate").filter(
         F.col("transactiondate").isNotNull()
     )
-    lines = tables.salestransactionitem.join(dated, "transactionid", "inner").join(
-        product_categories(tables), "productid", "inner"
-    )
+    hot = hot_keys(tables.salestransactionitem, "productid")
+    lines = salted_join(tables.salestransactionitem.join(dated, "transactionid", "inner"),
+                        product_categories(tables), "productid", "inner", hot,
+                        spread_by=["transactionid", "quantity", "subtotal"])
     month = F.trunc(transaction_day("transactiondate"), "month").alias("month")
     return lines.groupBy("category_name", month).agg(
         F.sum("subtotal").cast(SUM_TYPE).alias("revenue"),
