@@ -495,3 +495,37 @@ def promotion_scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwise.plans.scoring import promotion_scoring_model as score
 
     return score(_tables(spark, data_dir))
+
+
+# --- reports over the first week of sales ---
+
+def _first_week(tables: Tables):
+    from datetime import timedelta
+
+    from shelfwise.operators.filters import Filters
+    from shelfwise.plans.lookups import date_bounds
+
+    first = date_bounds(tables.salestransaction).first()["min_date"]
+    if first is None:
+        return Filters()
+    return Filters(start_date=first, end_date=first + timedelta(days=6))
+
+
+def warehouse_performance_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse ranking over the first seven days of sales.
+
+    A narrow range shows the date rules the full range hides: warehouses
+    that never sold stay with zero, those that sold only later disappear.
+    """
+    tables = _tables(spark, data_dir)
+    return reports.warehouse_performance(tables, _first_week(tables))
+
+
+def promotion_candidates_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotion labels from units sold in the first seven days of sales.
+
+    Products whose sales all fall after the first week drop out rather than
+    being called dead stock; lines without a dated header still count.
+    """
+    tables = _tables(spark, data_dir)
+    return reports.promotion_candidates(tables, _first_week(tables))
