@@ -35,42 +35,52 @@ HOT_KEY_SUPPORT = 0.01
 
 # --- skew: hot keys and salted joins ---
 
-def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> DataFrame:
+# Hot-key lists already found, keyed by the exact input files and support.
+_HOT: dict[tuple[tuple[str, ...], str, float], list] = {}
+
+
+def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> list:
     """Keys that may hold at least ``support`` of the rows of ``df``.
 
     One pass with Spark's frequent-items aggregate: every key at or above the
-    support is found, along with at most a few false candidates, and the
-    result never exceeds 1/support keys, so it is safe to broadcast.
+    support is found, along with at most a few false candidates, and the list
+    never exceeds 1/support keys, so it is small enough to bring to the
+    driver and ship with the plan.  Lists are remembered per input-file list.
     """
-    found = df.select(key).stat.freqItems([key], support)
-    return found.select(F.explode(f"{key}_freqItems").alias(key)).filter(F.col(key).isNotNull())
+    files = tuple(sorted(df.inputFiles()))
+    cache_key = (files, key, support)
+    if files and cache_key in _HOT:
+        return _HOT[cache_key]
+    row = df.select(key).stat.freqItems([key], support).first()
+    found = sorted(v for v in (row[0] if row else []) if v is not None)
+    if files:
+        _HOT[cache_key] = found
+    return found
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                hot: DataFrame | None = None, salts: int | None = None,
+                hot: list | None = None, salts: int | None = None,
                 spread_by: list[str] | None = None) -> DataFrame:
     """Many-to-one join that spreads each hot key of ``big`` over ``salts`` partitions.
 
     Rows of ``big`` with a hot key get a salt from a hash of ``spread_by``;
     the matching rows of ``small`` (one per key) are repeated once per salt.
-    Other keys keep salt 0, so only hot keys are replicated.  The answer is
-    the plain join's: each row of ``big`` meets every ``small`` row of its key
-    exactly once, whatever salt it drew.
+    Other keys keep salt 0, so only hot keys are replicated, and with no hot
+    key this is the plain join.  The answer is the plain join's: each row of
+    ``big`` meets every ``small`` row of its key exactly once, whatever salt
+    it drew.
     """
-    if hot is None:
+    if not hot:
         return big.join(small, key, how)
     spark = big.sparkSession
     salts = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    marks = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    is_hot = F.col(key).isin(list(hot))
     spread = [F.col(c) for c in (spread_by or big.columns)]
-    salted_big = big.join(marks, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
-        .otherwise(F.lit(0))
-    ).drop("_hot")
-    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-        F.array(F.lit(0)))
-    salted_small = small.join(marks, key, "left").withColumn(
-        "_salt", F.explode(replicas)).drop("_hot")
+    salted_big = big.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
+        .otherwise(F.lit(0)))
+    replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn("_salt", F.explode(replicas))
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
 
 

@@ -97,3 +97,45 @@ def test_global_running_total_matches_a_sequential_scan(spark):
         running += v
         expected[i] = (pos, running)
     assert {r.id: (r.pos, r.run) for r in out} == expected
+
+
+def test_salted_join_equals_plain_join_and_spreads_the_hot_key(spark):
+    from shelfwise.operators.joins import hot_keys, salted_join
+
+    # Made-up skew: key 1 holds about 40% of the rows; key NULL and key 9 match nothing.
+    big = spark.createDataFrame(
+        [(1 if i % 5 < 2 else i % 7, i) for i in range(3000)] + [(None, -1), (9, -2)],
+        "k long, v long")
+    small = spark.createDataFrame([(k, f"name{k}") for k in range(7)], "k long, name string")
+    hot = hot_keys(big, "k", 0.2)
+    assert 1 in hot
+    salted = salted_join(big, small, "k", "inner", hot, salts=8, spread_by=["v"])
+    plain = big.join(small, "k", "inner")
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    left = salted_join(big, small, "k", "left", hot, salts=8, spread_by=["v"])
+    assert left.count() == big.count()
+    # Tiny inputs would be coalesced into one partition or broadcast; switch that
+    # off to see where the hot key's rows go.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled",
+                                             "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        spread = salted_join(big, small, "k", "inner", hot, salts=8, spread_by=["v"])
+        per_task = spread.filter("k = 1").rdd.glom().map(len).collect()
+        unsalted = plain.filter("k = 1").rdd.glom().map(len).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(1 for n in per_task if n > 0) > 1
+    assert sum(1 for n in unsalted if n > 0) == 1
+
+
+def test_no_hot_key_means_a_plain_join(spark):
+    from shelfwise.operators.joins import hot_keys, salted_join
+
+    flat = spark.createDataFrame([(i % 500, i) for i in range(2000)], "k long, v long")
+    small = spark.createDataFrame([(k, k) for k in range(500)], "k long, w long")
+    hot = hot_keys(flat, "k", 0.05)
+    assert hot == []
+    assert "_salt" not in plan_text(salted_join(flat, small, "k", "inner", hot), "simple")
