@@ -40,19 +40,28 @@ _HOT: dict[tuple[tuple[str, ...], str, float], list] = {}
 
 
 def hot_keys(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> list:
-    """Keys that may hold at least ``support`` of the rows of ``df``.
-
-    One pass with Spark's frequent-items aggregate: every key at or above the
-    support is found, along with at most a few false candidates, and the list
-    never exceeds 1/support keys, so it is small enough to bring to the
-    driver and ship with the plan.  Lists are remembered per input-file list.
+    """Keys holding at least ``support`` of the rows of ``df``.
+
+    Spark's frequent-items aggregate finds every such key in one pass, plus
+    possibly some false candidates, never more than 1/support in all; a
+    second pass counts just those candidates (every other row falls into one
+    group) and keeps the truly hot ones.  The list is bounded by 1/support,
+    small enough to bring to the driver and ship with the plan, and is
+    remembered per input-file list.
     """
     files = tuple(sorted(df.inputFiles()))
     cache_key = (files, key, support)
     if files and cache_key in _HOT:
         return _HOT[cache_key]
     row = df.select(key).stat.freqItems([key], support).first()
-    found = sorted(v for v in (row[0] if row else []) if v is not None)
+    candidates = [v for v in (row[0] if row else []) if v is not None]
+    found: list = []
+    if candidates:
+        marked = F.when(F.col(key).isin(candidates), F.col(key)).alias("_k")
+        counts = df.select(marked).groupBy("_k").count().collect()
+        total = sum(r["count"] for r in counts)
+        found = sorted(r["_k"] for r in counts
+                       if r["_k"] is not None and r["count"] >= support * total)
     if files:
         _HOT[cache_key] = found
     return found
