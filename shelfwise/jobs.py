@@ -529,3 +529,10 @@ def promotion_candidates_first_week(spark: SparkSession, data_dir: str) -> DataF
     """
     tables = _tables(spark, data_dir)
     return reports.promotion_candidates(tables, _first_week(tables))
+
+
+def reorder_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested order units per restock alert row from forecast demand over lead time."""
+    from shelfwise.plans.forecast import reorder_quantities as reorder
+
+    return reorder(_tables(spark, data_dir))
