@@ -137,3 +137,34 @@ def test_headline_figures_of_empty_reports_are_zero(spark, fixture_tables):
     figures = {(r.tab, r.metric): r.value for r in headline_figures(written).collect()}
     assert figures[("category", "highest")] == d("0.00")
     assert figures[("promotion", "flagged")] == d("0.00")
+
+
+def test_grouped_totals_and_receipt_counts(fixture_tables):
+    from shelfwise.operators.aggregates import (
+        distinct_transaction_count,
+        grouped_sales_totals,
+        matched_transaction_count,
+    )
+    from shelfwise.operators.joins import sales_lines, warehouse_transactions
+
+    lines = sales_lines(fixture_tables, JANUARY)
+    totals = {r.category_name: (r.revenue, r.units) for r in
+              grouped_sales_totals(lines, ["category_name"]).collect()}
+    assert totals["Grocery"] == (d("30.00"), 3)
+    receipts = {r.category_name: r.transaction_count for r in
+                distinct_transaction_count(lines, ["category_name"]).collect()}
+    assert receipts == {"Apparel": 2, "Garden": 2, "Grocery": 1}
+    joined = warehouse_transactions(fixture_tables, JANUARY)
+    counted = {r.warehouse_name: r.n for r in joined.groupBy("warehouse_name").agg(
+        matched_transaction_count("transaction_count").alias("n")).collect()}
+    assert counted["Cedar"] == 0 and counted["Alder"] == 1
+
+
+def test_extreme_row_skips_nulls_and_breaks_ties(fixture_tables):
+    from shelfwise.operators.ordering import extreme_row
+
+    perf = R.warehouse_performance(fixture_tables, JANUARY)
+    top = extreme_row(perf, "total_revenue", True, ["warehouse_name"]).collect()
+    assert [(r.warehouse_name, r.total_revenue) for r in top] == [("Alder", d("150.00"))]
+    low = extreme_row(perf, "total_revenue", False, ["warehouse_name"]).collect()
+    assert [r.warehouse_name for r in low] == ["Cedar"]
