@@ -172,3 +172,18 @@ def test_filtered_reports_equal_literal_sql(spark, case):
               if r.revenue_share is not None]
     if shares:
         assert abs(sum(shares) - 1.0) < 1e-9
+
+
+def test_repartitioning_the_inputs_changes_nothing(spark, fixture_tables):
+    shuffled = fixture_tables
+    for i, (name, df) in enumerate(fixture_tables.items()):
+        shuffled = shuffled.with_table(name, df.repartition(3 + i % 4))
+    choice = Filters(start_date=date(2024, 1, 1), end_date=date(2024, 1, 31))
+    for name in LITERAL_SQL:
+        report = getattr(R, name)
+        assert _norm(tuple(r) for r in report(shuffled, choice).collect()) == \
+            _norm(tuple(r) for r in report(fixture_tables, choice).collect()), name
+    for report in (R.category_revenue_all, R.warehouse_performance_all, R.restock_alerts_all,
+                   R.warehouse_category_revenue_all, R.promotion_candidates_all):
+        ordered = [tuple(r) for r in report(shuffled).collect()]
+        assert ordered == [tuple(r) for r in report(fixture_tables).collect()]
