@@ -30,7 +30,8 @@ def spark() -> SparkSession:
         app_name="shelfwise-tests",
         shuffle_partitions=4,
         checkpoint_dir=checkpoints,
-        conf={"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4"},
+        conf={"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4",
+              "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="shelfwise-warehouse-")},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
