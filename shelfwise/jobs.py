@@ -107,12 +107,12 @@ def warehouse_strongest_weakest(spark: SparkSession, data_dir: str) -> DataFrame
 
 def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerted, Restock Now and Out of Stock counts of all restock alerts."""
-    return summaries.alert_counts(reports.restock_alerts_all(_tables(spark, data_dir)))
+    return summaries.alert_counts(reports.restock_alert_rows(_tables(spark, data_dir)))
 
 
 def stock_vs_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long form of all restock alerts: stock and reorder level as two rows."""
-    return summaries.stock_vs_reorder(reports.restock_alerts_all(_tables(spark, data_dir)))
+    return summaries.stock_vs_reorder(reports.restock_alert_rows(_tables(spark, data_dir)))
 
 
 def weakest_combination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def warehouse_category_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_vs_reorder_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per product name and metric of the stock-versus-reorder long form."""
-    long_form = summaries.stock_vs_reorder(reports.restock_alerts_all(_tables(spark, data_dir)))
+    long_form = summaries.stock_vs_reorder(reports.restock_alert_rows(_tables(spark, data_dir)))
     return summaries.series_totals(long_form, "product_name", "units", "metric", total="units",
                                    total_type="long")
 

@@ -187,18 +187,22 @@ GROUP BY w.warehouseid, w.name, w.location, w.region
 
 # --- restock alerts ---
 
+def restock_alert_rows(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
+    """Restock alert rows in no particular order (for figures drawn from them)."""
+    positions = near_reorder_filter(inventory_positions(tables, filters))
+    return inventory_suppliers(positions, tables).select(
+        *RESTOCK_ALERT_COLUMNS[:-1],
+        inventory_status("stockquantity", "reorderlevel").alias("inventory_status"),
+    )
+
+
 def restock_alerts(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
     """Stock at or near its reorder level, one row per possible supplier.
 
     Dates are ignored.  Most urgent first: zero stock, then below reorder
     level, then the rest; longest lead time first, unknown last.
     """
-    positions = near_reorder_filter(inventory_positions(tables, filters))
-    rows = inventory_suppliers(positions, tables).select(
-        *RESTOCK_ALERT_COLUMNS[:-1],
-        inventory_status("stockquantity", "reorderlevel").alias("inventory_status"),
-    )
-    return order_by_urgency(rows)
+    return order_by_urgency(restock_alert_rows(tables, filters))
 
 
 def restock_alerts_all(tables: Tables) -> DataFrame:
