@@ -11,6 +11,7 @@ pruning still reach the Parquet scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,11 +122,17 @@ def read_tables(spark: SparkSession, base_dir: str, file_format: str = "parquet"
     folders of part files.  ``validate`` discovers the stored schemas and
     rejects a missing column instead of reading it as NULL.
     """
-    frames = {}
     base = base_dir.rstrip("/")
-    for logical, exported in EXPORTED_NAMES.items():
+
+    def open_table(item: tuple[str, str]) -> tuple[str, DataFrame]:
+        logical, exported = item
         schema = None if validate else SCHEMAS[logical]
-        frames[logical] = _read_one(spark, base, exported, file_format, schema)
+        return logical, _read_one(spark, base, exported, file_format, schema)
+
+    # Opening a table lists its files on the driver; the eight listings are
+    # independent, so they run side by side.
+    with ThreadPoolExecutor(max_workers=len(EXPORTED_NAMES)) as pool:
+        frames = dict(pool.map(open_table, EXPORTED_NAMES.items()))
     return tables_from_frames(frames)
 
 
