@@ -219,11 +219,14 @@ def inventory_positions(tables: Tables, filters: Filters = NO_FILTERS) -> DataFr
 
 
 def product_suppliers(tables: Tables) -> DataFrame:
-    """Supply relations with the supplier's name (NULL when it points nowhere)."""
+    """Supply relations with the supplier's name (NULL when it points nowhere).
+
+    A supplier serving a large share of all products is salted.
+    """
     s = tables.supplier.select("supplierid", F.col("name").alias("supplier_name"))
-    return tables.productsupplier.join(s, "supplierid", "left").select(
-        "productid", "leadtimedays", "supplier_name"
-    )
+    relations = tables.productsupplier
+    return salted_join(relations, s, "supplierid", "left", hot_keys(relations, "supplierid"),
+                       spread_by=["productid"]).select("productid", "leadtimedays", "supplier_name")
 
 
 def inventory_suppliers(positions: DataFrame, tables: Tables) -> DataFrame:
