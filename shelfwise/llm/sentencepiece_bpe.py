@@ -7,7 +7,7 @@ and whose left neighbour stays apart from it when the two are merged alone.
 Walking back from the end through these last tokens gives the ids.
 
 The model's file is read once by each Python worker; its vocabulary is what
-bounds the tables.  The words encoded last, up to twice ``CACHED_WORDS``, are kept for reuse.
+bounds the tables.  The words used last are kept for reuse.
 
 A null or empty text has no ids; no ids decode to an empty text.
 """
@@ -17,16 +17,18 @@ from __future__ import annotations
 import functools
 import math
 import re
-from itertools import accumulate
+from array import array
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 CACHED_PAIRS = 500_000
 
 
@@ -58,8 +60,8 @@ class MergeTable:
         self.words = finer if all(finer.fullmatch(piece) for piece in self.id) else by_word
         self.built: dict[str, tuple[list[float], list[str], list[str]] | None] = {}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.earlier: dict[str, tuple[int, ...]] = {}
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def history(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
         """How merging builds ``piece`` from its characters, or None if it builds something else.
@@ -144,21 +146,25 @@ class MergeTable:
             raise ValueError(f"no encoding for {word[:50]!r}")
         return (*ids, *(self.encode_word(word[start:]) if start < len(word) else ()))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as 32-bit integers, one after the other."""
         if not text:
-            return []
-        ids: list[int] = []
-        known = self.known
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
-            found = known.get(word)
-            if found is None:
-                found = self.earlier.get(word) or self.encode_word(word)
-                if len(word) <= 64:
-                    if len(known) >= CACHED_WORDS:  # words in use come back from the earlier half
-                        self.earlier, known = known, {}
-                        self.known = known
-                    known[word] = found
-            ids += found
+            return b""
+        words = self.words.findall(SPACE + text.replace(" ", SPACE))
+        found = list(map(self.recent.get, words))
+        if None in found:
+            for i, ids in enumerate(found):
+                if ids is None:
+                    found[i] = self.encode_new(words[i])
+        return b"".join(found)
+
+    def encode_new(self, word: str) -> bytes:
+        """Ids of a word that is not among the recent ones; long ones are not kept."""
+        ids = self.recent.get(word) or self.earlier.get(word) or array("i", self.encode_word(word)).tobytes()
+        if len(word) <= 64:
+            if len(self.recent) >= CACHED_WORDS:
+                self.earlier, self.recent = self.recent, {}
+            self.recent[word] = ids
         return ids
 
     def decode(self, ids: list[int]) -> str:
@@ -177,9 +183,10 @@ def encode(text: Column | str, model_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         table = merge_table(model_file)
-        encoded = [pa.array(table.encode(t.as_py() or ""), pa.int32()) for t in texts]
-        offsets = pa.array([0, *accumulate(map(len, encoded))], pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(encoded) if encoded else pa.array([], pa.int32()))
+        encoded = [table.encode(text or "") for text in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int64) // 4
+        ids = np.frombuffer(b"".join(encoded), np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
 
     return ids_of(text)
 
@@ -190,8 +197,9 @@ def decode(ids: Column | str, model_file: str) -> Column:
     @F.arrow_udf("string")
     def text_of(arrays: pa.Array) -> pa.Array:
         table = merge_table(model_file)
-        return pa.array([table.decode(a.values.to_numpy().tolist() if a.is_valid else []) for a in arrays],
-                        pa.string())
+        arrays = arrays.fill_null([])
+        ids, ends = arrays.flatten().to_pylist(), np.cumsum(pc.list_value_length(arrays).to_numpy()).tolist()
+        return pa.array([table.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
 
     return text_of(ids)
 
