@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import secret_scan, sentencepiece_bpe
+from shelfwise.llm import secret_scan, sentencepiece_bpe, source_mix, toxicity, vector_neighbours
 
 BPE_MODEL = "piece_bpe_32k.model"
 
@@ -27,3 +27,18 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], BPE_MODEL)
     return sentencepiece_bpe.token_report(table(spark, data_dir, "documents"), model)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document scored for toxicity; one fold of labels stays unseen for measuring."""
+    return toxicity.toxicity_report(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label: links and components."""
+    return vector_neighbours.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of sources by weight takes."""
+    return source_mix.mix_sources(table(spark, data_dir, "documents")).drop("source")
