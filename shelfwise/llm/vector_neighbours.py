@@ -95,12 +95,15 @@ def cap_filters(vector: Column | str, code: ProductCode) -> Column:
     return decoded(vector)
 
 
-def linked_in_filter(ids: np.ndarray, vectors: np.ndarray, shared: list[list[int]], own: int, parts: np.ndarray,
-                     cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per vector of one filter: links not yet counted in a lower filter, and the smallest id it hangs together with."""
+def linked_in_filter(ids: np.ndarray, vectors: np.ndarray, shared: list[list[int]], own: int,
+                     parts: np.ndarray | None, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per vector of one filter: links not yet counted in a lower filter, and the smallest id it hangs together with.
+
+    With ``parts``, only vectors of different parts are compared.
+    """
     near = vectors @ vectors.T >= cosine
     np.fill_diagonal(near, False)
-    if parts.min() != parts.max():
+    if parts is not None:
         near &= parts[:, None] != parts[None, :]
     root = ids.copy()
     if not near.any():
@@ -124,12 +127,13 @@ def linked_in_filter(ids: np.ndarray, vectors: np.ndarray, shared: list[list[int
 def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found: list[tuple[int, int, int]] = []
-        for own, members in zip(batch["filter"].to_pylist(), batch["members"], strict=True):
+        for own, inside, members in zip(batch["filter"].to_pylist(), batch["inside"].to_pylist(), batch["members"],
+                                        strict=True):
             rows = members.values
             ids = rows.field("vec_id").to_numpy()
             vectors = np.array([unit(v) for v in rows.field("embedding").to_pylist()])
             counts, roots = linked_in_filter(ids, vectors, rows.field("filters").to_pylist(), own,
-                                             rows.field("part").to_numpy(), cosine)
+                                             None if inside else rows.field("part").to_numpy(), cosine)
             linked = np.flatnonzero((counts > 0) | (roots != ids))
             found += zip(ids[linked].tolist(), counts[linked].tolist(), roots[linked].tolist(), strict=True)
         columns = zip(*found, strict=True) if found else ([], [], [])
@@ -151,7 +155,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, code: ProductCode
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     groups = placed.groupBy(*key, F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")).agg(
         F.collect_list(F.struct("vec_id", "embedding", "filters", "part")).alias("members"))
-    found = groups.select("filter", "members").mapInArrow(
+    found = groups.select("filter", (F.col("one") == F.col("two")).alias("inside"), "members").mapInArrow(
         lambda batches: _compare(batches, cosine), "vec_id long, links long, root long").checkpoint()
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
