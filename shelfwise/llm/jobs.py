@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.llm import secret_scan, sentencepiece_bpe, source_mix, toxicity, vector_neighbours
+from shelfwise.llm import (
+    secret_scan, sentencepiece_bpe, shingle_join, source_mix, toxicity, vector_neighbours,
+)
 
 BPE_MODEL = "piece_bpe_32k.model"
 
@@ -15,18 +17,19 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def bpe_model() -> str:
+    """The model file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], BPE_MODEL)
+
+
 def secret_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind and spans."""
     return secret_scan.secret_report(table(spark, data_dir, "documents"))
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document encoded to token ids and decoded again.
-
-    The model's folder is named by the environment variable ``TOKENIZER_DIR``.
-    """
-    model = os.path.join(os.environ["TOKENIZER_DIR"], BPE_MODEL)
-    return sentencepiece_bpe.token_report(table(spark, data_dir, "documents"), model)
+    """Every document encoded to token ids and decoded again."""
+    return sentencepiece_bpe.token_report(table(spark, data_dir, "documents"), bpe_model())
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +45,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of sources by weight takes."""
     return source_mix.mix_sources(table(spark, data_dir, "documents")).drop("source")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with much the same word shingles."""
+    return shingle_join.similar_documents(table(spark, data_dir, "documents"))
