@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.llm import (
-    secret_scan, sentencepiece_bpe, shingle_join, source_mix, toxicity, vector_neighbours,
+    language_model, secret_scan, sentencepiece_bpe, shingle_join, source_mix, toxicity, vector_neighbours,
 )
 
 BPE_MODEL = "piece_bpe_32k.model"
@@ -50,3 +50,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with much the same word shingles."""
     return shingle_join.similar_documents(table(spark, data_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under an n-gram model of most of them."""
+    return language_model.language_report(table(spark, data_dir, "documents"))

@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.graph import connected_components
+from shelfwise.llm.storage import stored
 from shelfwise.llm.words import shingles, word_hashes
 
 WORDS = 5
@@ -129,8 +130,8 @@ def document_sets(docs: DataFrame, percent: int) -> DataFrame:
 
     names = ["doc_id", "size", "digest", "prefix", "share", "usual"]
     types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32(), pa.int32()]
-    return docs.select("doc_id", "text").mapInArrow(
-        described, "doc_id long, size long, digest binary, prefix array<long>, share int, usual int").checkpoint()
+    return stored(docs.select("doc_id", "text").mapInArrow(
+        described, "doc_id long, size long, digest binary, prefix array<long>, share int, usual int"))
 
 
 def _similar(percent: int) -> Column:
@@ -154,17 +155,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
                                       for c in ("doc_id", "size", "share", "prefix")])
     cut = lambda name: F.slice(f"prefix_{name}", F.lit(1), (F.size(f"prefix_{name}") - F.col(f"share_{name}")
                                                            + F.least("share_a", "share_b")).cast("int"))
-    passed = pairs.join(side("b"), "b").join(side("a"), "a").where(
+    passed = stored(pairs.join(side("b"), "b").join(side("a"), "a").where(
         (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
         & (F.size(F.array_intersect(cut("a"), cut("b"))) >= F.least("share_a", "share_b"))
-    ).select("a", "b").checkpoint()
+    ).select("a", "b"))
     # At most CELLS rows; a document that only shares a cell is dropped by the joins.
     cell = lambda of: F.pmod(F.xxhash64(of), F.lit(CELLS)).alias("cell")
     wanted = passed.select(F.explode(F.array("a", "b")).alias("doc_id")).select(cell("doc_id")).distinct()
     texts = docs.select("doc_id", "text", cell("doc_id")).join(F.broadcast(wanted), "cell", "left_semi")
     both = passed.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    return both.where(_similar(percent)).select("a", "b").checkpoint()
+    return stored(both.where(_similar(percent)).select("a", "b"))
 
 
 def _across(groups: DataFrame, pivots: int | None, percent: int) -> DataFrame:
@@ -185,15 +186,15 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = docs.select("doc_id", "text")
     everything = document_sets(docs, percent)
     classes = everything.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    members = everything.select("doc_id", "size", "digest").join(classes, "digest", "left").select(
-        "doc_id", "size", F.coalesce("class_id", "doc_id").alias("class_id")).checkpoint()
+    members = stored(everything.select("doc_id", "size", "digest").join(classes, "digest", "left").select(
+        "doc_id", "size", F.coalesce("class_id", "doc_id").alias("class_id")))
     sets = everything.join(members.where("doc_id = class_id and size > 0").select("doc_id"), "doc_id", "left_semi")
 
     meeting = F.slice("prefix", F.lit(1), (F.size("prefix") - F.col("share") + 1).cast("int"))
     by_shingle = Window.partitionBy("shingle").orderBy(F.desc("usual"), "doc_id")
-    groups = sets.select("doc_id", "usual", F.explode(meeting).alias("shingle")).withColumn(
+    groups = stored(sets.select("doc_id", "usual", F.explode(meeting).alias("shingle")).withColumn(
         "centre", F.first("doc_id").over(by_shingle)).where("doc_id <> centre").select(
-        "centre", "doc_id", "usual").distinct().checkpoint()
+        "centre", "doc_id", "usual").distinct())
 
     links = _verified(groups.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
                       .distinct(), sets, docs, percent)
@@ -204,7 +205,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         open_groups = placed.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
             "low < high").select("centre")
         pairs = _across(placed.join(open_groups, "centre"), pivots, percent)
-        links = links.unionByName(_verified(pairs, sets, docs, percent)).checkpoint()
+        links = stored(links.unionByName(_verified(pairs, sets, docs, percent)))
     components = connected_components(links).withColumnRenamed("id", "class_id")
     return members.join(components, "class_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))

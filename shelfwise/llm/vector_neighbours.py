@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.graph import connected_components
+from shelfwise.llm.storage import stored
 
 BLOCKS = 4
 PART_VECTORS = 1_000
@@ -144,8 +145,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, code: ProductCode
     """Per vector (vec_id, embedding, label): n_links, component_id and whether it is kept."""
     vectors = vectors.select("vec_id", "embedding", "label")
     code = code or ProductCode(max(4, round((4 * vectors.count()) ** (1 / BLOCKS))))
-    decoded = vectors.where("label is not null").withColumn("filters", cap_filters("embedding", code)).withColumn(
-        "length", F.size("embedding")).checkpoint()
+    decoded = stored(vectors.where("label is not null").withColumn("filters", cap_filters("embedding", code)).withColumn(
+        "length", F.size("embedding")))
     key = ["label", "length", "filter"]
     hits = decoded.withColumn("filter", F.explode("filters"))
     sizes = hits.groupBy(*key).count().where("count > 1").withColumn(
@@ -155,8 +156,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, code: ProductCode
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     groups = placed.groupBy(*key, F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")).agg(
         F.collect_list(F.struct("vec_id", "embedding", "filters", "part")).alias("members"))
-    found = groups.select("filter", (F.col("one") == F.col("two")).alias("inside"), "members").mapInArrow(
-        lambda batches: _compare(batches, cosine), "vec_id long, links long, root long").checkpoint()
+    found = stored(groups.select("filter", (F.col("one") == F.col("two")).alias("inside"), "members").mapInArrow(
+        lambda batches: _compare(batches, cosine), "vec_id long, links long, root long"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     return (vectors.select("vec_id").join(links, "vec_id", "left")
