@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    language_model, secret_scan, sentencepiece_bpe, shingle_join, source_mix, toxicity, vector_neighbours,
+    language_model, secret_scan, sentencepiece_bpe, shingle_join, source_mix, substring_dedup, toxicity,
+    vector_neighbours,
 )
 
 BPE_MODEL = "piece_bpe_32k.model"
@@ -55,3 +57,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under an n-gram model of most of them."""
     return language_model.language_report(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier passages, and a digest of the rest."""
+    kept = substring_dedup.remove_repeated_passages(table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
