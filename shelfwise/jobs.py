@@ -19,6 +19,15 @@ from shelfwise.session import apply_join_planning
 from shelfwise.sources.tables import Tables, read_tables
 
 
+# How many receipts of at least a given total each region's warehouses wrote, and their average.
+LARGE_RECEIPTS_SQL = """
+SELECT region, count(*) AS receipts, avg(totalamount) AS average_total
+FROM salestransaction JOIN warehouse USING (warehouseid)
+WHERE totalamount >= :least
+GROUP BY region
+"""
+
+
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
     apply_join_planning(spark)
     return read_tables(spark, data_dir)
@@ -349,15 +358,10 @@ def receipt_header_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parameterized_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category revenue through SQL text with bound parameters, default choice."""
-    from shelfwise.plans.lookups import date_bounds
-    from shelfwise.sources.sql import CATEGORY_REVENUE_BY_CHOICE_SQL, run_on_tables
+    """Large receipts per warehouse region, through SQL text with a bound threshold."""
+    from shelfwise.sources.sql import run_on_tables
 
-    tables = _tables(spark, data_dir)
-    bounds = date_bounds(tables.salestransaction).first()
-    params = {"region": "All", "warehouse": "All", "category": "All",
-              "start_date": bounds["min_date"], "end_date": bounds["max_date"]}
-    return run_on_tables(tables, CATEGORY_REVENUE_BY_CHOICE_SQL, params)
+    return run_on_tables(_tables(spark, data_dir), LARGE_RECEIPTS_SQL, {"least": 100})
 
 
 # --- streams ---

@@ -93,38 +93,3 @@ def all_time_report_export(tables: Tables, out_root: str,
         _, back = publish(report(tables), out_root, name, namespace)
         written.append((name, back))
     return written_counts(written, "report_name")
-
-
-def _reference_sql() -> tuple[str, str]:
-    def count_rows(name: str, sql: str) -> str:
-        return f"SELECT '{name}' AS report_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql}) r"
-
-    export = "\nUNION ALL\n".join(
-        count_rows(name, getattr(reports, name.upper() + "_SQL")) for name, _ in ALL_TIME_REPORTS
-    )
-
-    def figure(tab: str, metric: str, expr: str, sql: str) -> str:
-        return (f"SELECT '{tab}' AS tab, '{metric}' AS metric, "
-                f"CAST({expr} AS DECIMAL(38,2)) AS value FROM ({sql}) r")
-
-    parts = []
-    for tab, sql, measure in (("category", reports.CATEGORY_REVENUE_SQL, "total_revenue"),
-                              ("warehouse", reports.WAREHOUSE_PERFORMANCE_SQL, "total_revenue"),
-                              ("warehouse_category", reports.WAREHOUSE_CATEGORY_REVENUE_SQL,
-                               "category_revenue")):
-        parts += [figure(tab, "rows", "COUNT(*)", sql),
-                  figure(tab, "total", f"COALESCE(SUM({measure}), 0)", sql),
-                  figure(tab, "highest", f"COALESCE(MAX({measure}), 0)", sql)]
-    alerts = reports.RESTOCK_ALERTS_SQL
-    parts += [figure("restock", "alerted", "COUNT(*)", alerts),
-              figure("restock", "restock_now",
-                     "COUNT(*) FILTER (WHERE inventory_status = 'Restock Now')", alerts),
-              figure("restock", "out_of_stock",
-                     "COUNT(*) FILTER (WHERE inventory_status = 'Out of Stock')", alerts),
-              figure("promotion", "flagged",
-                     "COUNT(*) FILTER (WHERE promotion_recommendation <> "
-                     "'No Immediate Promotion Needed')", reports.PROMOTION_CANDIDATES_SQL)]
-    return export, "\nUNION ALL\n".join(parts)
-
-
-ALL_TIME_REPORT_EXPORT_SQL, DASHBOARD_REFRESH_SQL = _reference_sql()

@@ -501,30 +501,3 @@ JOIN category c ON p.categoryid = c.categoryid
 JOIN salestransaction st ON sti.transactionid = st.transactionid
 JOIN warehouse w ON st.warehouseid = w.warehouseid
 """
-
-
-def _weakest_pairs_sql() -> str:
-    from shelfwise.plans.reports import WAREHOUSE_CATEGORY_REVENUE_ALL_SQL
-
-    return f"""
-SELECT region, warehouse_name, location, category_name, category_revenue, rank_in_region
-FROM (SELECT *, CAST(RANK() OVER (PARTITION BY region ORDER BY category_revenue) AS BIGINT)
-                AS rank_in_region
-      FROM ({WAREHOUSE_CATEGORY_REVENUE_ALL_SQL}) r WHERE category_revenue IS NOT NULL) x
-WHERE rank_in_region <= 3
-"""
-
-
-def _label_counts_sql() -> str:
-    from shelfwise.plans.reports import PROMOTION_CANDIDATES_ALL_SQL
-
-    return f"""
-SELECT region, promotion_recommendation, CAST(COUNT(*) AS BIGINT) AS positions,
-       CAST(SUM(stockquantity) AS BIGINT) AS stock, CAST(COUNT(DISTINCT productid) AS BIGINT) AS products
-FROM ({PROMOTION_CANDIDATES_ALL_SQL}) r
-GROUP BY 1, 2
-"""
-
-
-WEAKEST_PAIRS_PER_REGION_SQL = _weakest_pairs_sql()
-PROMOTION_LABEL_COUNTS_BY_REGION_SQL = _label_counts_sql()

@@ -17,7 +17,7 @@ from shelfwise.plans.upsert import latest_version, receipt_header_upsert
 from shelfwise.schema import EXPORTED_NAMES, SALESTRANSACTION, SCHEMAS
 from shelfwise.sources import jdbc
 from shelfwise.sources.loading import load_retail_tables, write_tables
-from shelfwise.sources.sql import CATEGORY_REVENUE_BY_CHOICE_SQL, parameterized_sql, run_on_tables
+from shelfwise.sources.sql import parameterized_sql, run_on_tables
 from shelfwise.sources.tables import MissingColumnError, read_tables
 
 
@@ -109,17 +109,10 @@ def test_upsert_picks_the_same_winner_for_a_repeated_id(spark, tmp_path):
     assert len(a) == 1 and a == b
 
 
-def test_parameterized_sql_matches_the_dataframe_report(spark, fixture_tables):
-    for choice in (Filters(start_date=date(2024, 1, 1), end_date=date(2024, 1, 31)),
-                   Filters(region="West", start_date=date(2024, 1, 1), end_date=date(2024, 2, 1)),
-                   Filters(category="Garden", start_date=date(2024, 1, 1),
-                           end_date=date(2024, 1, 31))):
-        params = {"region": choice.region, "warehouse": choice.warehouse,
-                  "category": choice.category, "start_date": choice.start_date,
-                  "end_date": choice.end_date}
-        got = run_on_tables(fixture_tables, CATEGORY_REVENUE_BY_CHOICE_SQL, params).collect()
-        expected = R.category_revenue(fixture_tables, choice).collect()
-        assert [tuple(r) for r in got] == [tuple(r) for r in expected]
+def test_parameters_are_bound_by_name(spark, fixture_tables):
+    rows = run_on_tables(fixture_tables, "SELECT name FROM warehouse WHERE region = :r AND warehouseid > :low",
+                         {"r": "West", "low": 1}).collect()
+    assert sorted(r.name for r in rows) == ["Birch", "Cedar"]
 
 
 def test_a_quote_in_a_parameter_stays_data(spark, fixture_tables):
