@@ -89,8 +89,15 @@ def repeated_windows(ids: np.ndarray, starts: np.ndarray, stretches: list[np.nda
 
 
 def _search_shard(shard: pa.Table) -> pa.Table:
-    stretches = [np.frombuffer(words, np.uint64) for words in shard["words"].to_pylist()]
-    found = list(repeated_windows(shard["doc_id"].to_numpy(), shard["start"].to_numpy(), stretches))
+    """Search a shard's stretches; those with the same words as an earlier one are gone as a whole and not indexed."""
+    ids, starts, words = (shard["doc_id"].to_numpy(), shard["start"].to_numpy(), shard["words"].to_pylist())
+    first: dict[bytes, int] = {}
+    found = []
+    for i in np.lexsort((starts, ids)):
+        if first.setdefault(words[i], i) != i:
+            found.append((int(ids[i]), int(starts[i]), int(starts[i]) + len(words[i]) // 8))
+    rows = np.array(list(first.values()))
+    found += repeated_windows(ids[rows], starts[rows], [np.frombuffer(w, np.uint64) for w in first])
     columns = zip(*found, strict=True) if found else ([], [], [])
     return pa.table([pa.array(c, pa.int64()) for c in columns], ["doc_id", "from", "to"])
 
