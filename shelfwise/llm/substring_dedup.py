@@ -11,11 +11,13 @@ windows are streamed against it by backward search, and of those that fall into
 the same interval all but the first are reported.
 
 Documents keep their words in order with one space between them.  A null or
-short text loses nothing.
+short text and a document without an id lose nothing.  Rows repeated with the
+same id and text are one document and do not remove each other.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,7 +96,8 @@ def _search_shard(shard: pa.Table) -> pa.Table:
     first: dict[bytes, int] = {}
     found = []
     for i in np.lexsort((starts, ids)):
-        if first.setdefault(words[i], i) != i:
+        earlier = first.setdefault(words[i], i)
+        if (ids[earlier], starts[earlier]) != (ids[i], starts[i]):  # a repeated row is no other place
             found.append((int(ids[i]), int(starts[i]), int(starts[i]) + len(words[i]) // 8))
     rows = np.array(list(first.values()))
     found += repeated_windows(ids[rows], starts[rows], [np.frombuffer(w, np.uint64) for w in first])
@@ -114,17 +117,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 found, starts = anchors(words)
                 cell = found & np.uint64(BITS - 1)
                 seen = (table.value[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1)
-                rows += [(int(found[i].view(np.int64)), doc_id, int(starts[i]),
-                          words[starts[i]:starts[i + 1] + WINDOW - 1].tobytes()) for i in np.flatnonzero(seen)]
-            columns = zip(*rows, strict=True) if rows else ([], [], [], [])
+                for i in np.flatnonzero(seen):
+                    stretch = words[starts[i]:starts[i + 1] + WINDOW - 1].tobytes()
+                    rows.append((int(found[i].view(np.int64)), doc_id, int(starts[i]), stretch,
+                                 hashlib.blake2b(stretch, digest_size=16).digest()))
+            columns = zip(*rows, strict=True) if rows else ([], [], [], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             ["anchor", "doc_id", "start", "words"])
-
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    stretches = stored(docs.select("doc_id", "text").mapInArrow(around, "anchor long, doc_id long, start long, words binary"))
-    shards = -(-stretches.count() // SHARD_STRETCHES) or 1
-    return stretches.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
-        _search_shard, "doc_id long, from long, to long")
+                                             ["anchor", "doc_id", "start", "words", "digest"])
+
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+    stretches = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+        around, "anchor long, doc_id long, start long, words binary, digest binary"))
+    # A stretch with the same words as an earlier one is gone as a whole.  Each task passes on one row for equal
+    # stretches, and the join's key is a place in a document, so a passage of very many documents is no hot key.
+    place = F.struct("doc_id", "start")
+    firsts = stretches.groupBy("digest").agg(F.min(place).alias("place")).select("place.*")
+    copies = stretches.join(firsts, ["doc_id", "start"], "left_anti").select(
+        "doc_id", F.col("start").alias("from"), (F.col("start") + F.length("words") / 8).cast("long").alias("to"))
+    distinct = stored(stretches.join(firsts, ["doc_id", "start"], "left_semi").drop("digest"))
+    shards = -(-distinct.count() // SHARD_STRETCHES) or 1
+    return copies.unionByName(distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
+        _search_shard, "doc_id long, from long, to long"))
 
 
 def without_ranges(text: Column | str, ranges: Column | str) -> Column:
