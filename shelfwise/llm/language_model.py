@@ -203,13 +203,13 @@ def score_texts(docs: DataFrame, training: Column, least_share: float = LEAST_SH
 
     passed = stored(docs.select("doc_id", "text").mapInArrow(
         scored, "doc_id long, n_tokens long, n_held long, base double, weight double, rare array<long>, times array<long>"
-    ))
-    each = passed.select("doc_id", F.explode(F.arrays_zip("rare", "times")).alias("word")).select(
-        "doc_id", F.col("word.rare").alias("gram"), F.col("word.times").alias("times"))
+    ).withColumn("row", F.monotonically_increasing_id()))  # ids may be null or repeated
+    each = passed.select("row", F.explode(F.arrays_zip("rare", "times")).alias("word")).select(
+        "row", F.col("word.rare").alias("gram"), F.col("word.times").alias("times"))
     log = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(total + known + 1)))
-    rest = each.join(words, "gram", "left").groupBy("doc_id").agg(
+    rest = each.join(words, "gram", "left").groupBy("row").agg(
         F.sum(F.col("times") * log).alias("rest"), F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("more"))
-    return passed.join(rest, "doc_id", "left").select(
+    return passed.join(rest, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_held") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),

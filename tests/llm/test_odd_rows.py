@@ -38,3 +38,9 @@ def test_every_row_has_a_result(odd, labels, bpe_model, report):
 def test_repeated_rows_keep_their_passages(odd):
     removed = {(r.doc_id, r.n_removed) for r in substring_dedup.remove_repeated_passages(odd).collect() if r.n_words > 1}
     assert removed == {(None, 0), (1, 0), (4, 60)}
+
+
+def test_equal_texts_score_alike(odd):
+    """With a share of 1, no word has a state and all of them are looked up by row."""
+    scored = language_model.score_texts(odd, odd["doc_id"] == 1, least_share=1.0).collect()
+    assert len({(r.n_tokens, r.n_known, round(r.base_score, 6)) for r in scored if r.doc_id in (None, 1) and r.n_tokens > 1}) == 1
