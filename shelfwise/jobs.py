@@ -1,9 +1,8 @@
 """Runnable jobs: each takes (spark, data_dir) and returns the job's DataFrame.
 
-``data_dir`` holds the eight exported retail tables as Parquet.  Filtered
-reports run with the dashboard's default choice: every dimension ``All`` and
-the data's own first and last sales day, which selects the same receipts as
-an open range.  Jobs that write (loading, export, dashboard refresh, upsert,
+``data_dir`` holds the eight exported retail tables as Parquet.  The
+five filtered reports also take a choice of region, warehouse, category and
+days; without one they run with every dimension ``All`` and an open range.  Jobs that write (loading, export, dashboard refresh, upsert,
 ingest) put their output under the shared folder named by
 ``spark.checkpoint.dir`` and return what they wrote.  Each job first applies
 the join-planning settings of ``shelfwise.session`` to the session it is given.
@@ -13,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators.filters import Filters
 from shelfwise.operators.joins import enriched_sales_lines, product_sales
 from shelfwise.plans import audits, lookups, reports, summaries, trends
 from shelfwise.session import apply_join_planning
@@ -33,31 +33,31 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return read_tables(spark, data_dir)
 
 
-# --- the five reports, filtered form with the default choice ---
+# --- the five reports, filtered form ---
 
-def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Category revenue leaders for the default filter choice."""
-    return reports.category_revenue(_tables(spark, data_dir))
+def category_revenue(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
+    """Category revenue leaders for a filter choice, by default everything."""
+    return reports.category_revenue(_tables(spark, data_dir), filters)
 
 
-def warehouse_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warehouse ranking for the default filter choice."""
-    return reports.warehouse_performance(_tables(spark, data_dir))
+def warehouse_performance(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
+    """Warehouse ranking for a filter choice, by default everything."""
+    return reports.warehouse_performance(_tables(spark, data_dir), filters)
 
 
-def restock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restocking alerts for the default filter choice."""
-    return reports.restock_alerts(_tables(spark, data_dir))
+def restock_alerts(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
+    """Restocking alerts for a filter choice, by default everything."""
+    return reports.restock_alerts(_tables(spark, data_dir), filters)
 
 
-def warehouse_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weak warehouse/category pairs for the default filter choice."""
-    return reports.warehouse_category_revenue(_tables(spark, data_dir))
+def warehouse_category_revenue(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
+    """Weak warehouse/category pairs for a filter choice, by default everything."""
+    return reports.warehouse_category_revenue(_tables(spark, data_dir), filters)
 
 
-def promotion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promotion candidates for the default filter choice."""
-    return reports.promotion_candidates(_tables(spark, data_dir))
+def promotion_candidates(spark: SparkSession, data_dir: str, filters: Filters = Filters()) -> DataFrame:
+    """Promotion candidates for a filter choice, by default everything."""
+    return reports.promotion_candidates(_tables(spark, data_dir), filters)
 
 
 # --- the five reports, all-time form ---
