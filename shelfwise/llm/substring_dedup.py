@@ -130,14 +130,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         around, "anchor long, doc_id long, start long, words binary, digest binary"))
     # A stretch with the same words as an earlier one is gone as a whole.  Each task passes on one row for equal
     # stretches, and the join's key is a place in a document, so a passage of very many documents is no hot key.
-    place = F.struct("doc_id", "start")
-    firsts = stretches.groupBy("digest").agg(F.min(place).alias("place")).select("place.*")
-    copies = stretches.join(firsts, ["doc_id", "start"], "left_anti").select(
-        "doc_id", F.col("start").alias("from"), (F.col("start") + F.length("words") / 8).cast("long").alias("to"))
-    distinct = stored(stretches.join(firsts, ["doc_id", "start"], "left_semi").drop("digest"))
-    shards = -(-distinct.count() // SHARD_STRETCHES) or 1
-    return copies.unionByName(distinct.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
-        _search_shard, "doc_id long, from long, to long"))
+    place = ["doc_id", "start"]
+    firsts = stored(stretches.groupBy("digest").agg(F.min(F.struct(*place)).alias("place")).select("place.*"))
+    copies = stretches.select(*place, (F.col("start") + F.length("words") / 8).cast("long").alias("to")).join(
+        firsts, place, "left_anti").withColumnRenamed("start", "from")
+    shards = -(-firsts.count() // SHARD_STRETCHES) or 1
+    searched = stretches.drop("digest").join(firsts, place, "left_semi").groupBy(
+        F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(_search_shard, "doc_id long, from long, to long")
+    return copies.unionByName(searched)
 
 
 def without_ranges(text: Column | str, ranges: Column | str) -> Column:
