@@ -1,23 +1,23 @@
-"""Score texts with a smoothed n-gram model held as a weighted backoff automaton.
-
-Training counts every word of the training documents, and the pairs and triples
-of consecutive words that recur within a stretch of text.  N-grams that make up
-at least ``least_share`` of all training tokens become states of the automaton.
-A state remembers the last words that begin a known n-gram; its arcs carry the
-log-probability of the next word, and where no arc fits, a failure arc leads to
-the state of the shorter history at the price of its backoff weight.  One pass
-over a text from left to right adds the weights up.
-
-The automaton's size is bounded by the share, at most ``1 / least_share``
-n-grams of each length, so every task can hold it.  Words too rare for it are
-not lost: each text's rare words are joined with the table of all word counts,
-and their log-probabilities are added to its score.
-
-Probabilities are smoothed by absolute discounting, down to single words with
-one added count for each known word and for all unknown ones together.  Words
-are lower-cased, the end of a text counts as a token of its own, and a null or
-empty text consists of its end only.  Without training documents every token is
-unknown.
+"""Score texts with a smoothed n-gram model of any size.
+
+The model holds all words of the training documents, and the pairs and triples
+of consecutive words that occur at least ``least_count`` times in all of them
+together.  It grows with the training text and is never held in one place:
+
+1. Texts are laid side by side in stretches of about ``STRETCH`` tokens.
+2. Each stretch sends its distinct n-grams, with how often they occur in its
+   training documents, to the parts of the range of n-gram numbers.  A part adds
+   them up and answers each stretch with the totals of the n-grams it sent.
+3. In the same way stretches learn what each history leaves for words that no
+   counted n-gram continues it with.
+4. A stretch then knows all it needs to score its own texts.
+
+Probabilities are smoothed by absolute discounting: what the discount takes from
+the n-grams that continue a history goes to the shorter history's probability,
+down to single words with one added count for each known word and for all
+unknown ones together.  Words are lower-cased, the end of a text counts as a
+token of its own, and a null or empty text consists of its end only.  Without
+training documents every token is unknown.
 """
 
 from __future__ import annotations
@@ -35,11 +35,17 @@ from shelfwise.llm.words import mix, word_hashes
 
 ORDER = 3
 DISCOUNT = 0.7
-LEAST_SHARE = 5e-7
-#: Tokens whose n-grams are counted together in a task.
-STRETCH = 2_000_000
+#: Pairs and triples of words that occur less often in all training documents together have no probability of their own.
+LEAST_COUNT = 2
+#: Tokens that a task holds at once, and n-grams that it adds up at once.
+STRETCH = 1_000_000
 END = np.array([0x5851F42D4C957F2D], np.uint64)
 
+STRETCHES_TYPE = "doc_ids array<long>, learned array<boolean>, lengths array<long>, words binary, codes binary"
+SENT_TYPE = "kind int, part int, stretch long, grams binary, amounts binary"
+TOTALS_TYPE = "kind int, part int, stretch long, totals binary, n_seen long"
+SCORES_TYPE = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+
 
 def tokens(text: str | None) -> np.ndarray:
     """Hashes of a text's words and of its end."""
@@ -65,155 +71,173 @@ def ngrams(text: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return found
 
 
-def together(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of several texts, each token's place in its text, and where the texts begin."""
-    parts = [tokens(text) for text in texts]
-    lengths = np.array([len(p) for p in parts], np.int64)
-    begins = np.cumsum(lengths) - lengths
-    joined = np.concatenate(parts) if parts else np.zeros(0, np.uint64)
-    return joined, np.arange(len(joined)) - np.repeat(begins, lengths), begins
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of all words and of longer n-grams that recur, by stretch of text."""
-    texts: list[str | None] = []
+def side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole texts side by side: distinct words, and for each token the place of its word in them."""
+    rows: list[tuple[int | None, bool, np.ndarray]] = []
     size = 0
 
-    def flush() -> Iterator[pa.RecordBatch]:
-        words, places, _ = together(texts)
-        grams = ngrams(words, places)
-        for length, found in enumerate(grams, 1):
-            there = places >= length - 1
-            values, first, counts = np.unique(found[there], return_index=True, return_counts=True)
-            history = np.roll(grams[length - 2], 1)[there][first] if length > 1 else np.zeros(len(values), np.uint64)
-            shorter = grams[length - 2][there][first] if length > 1 else np.zeros(len(values), np.uint64)
-            kept = counts > (length > 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(kept.sum(), length, np.int32)), *(pa.array(c[kept].view(np.int64))
-                                                                  for c in (values, history, shorter, counts))],
-                ["length", "gram", "history", "shorter", "count"])
+    def joined() -> pa.RecordBatch:
+        ids, learned, texts = zip(*rows, strict=True)
+        words, codes = np.unique(np.concatenate(texts), return_inverse=True)
+        return pa.RecordBatch.from_arrays([
+            pa.array([ids], pa.list_(pa.int64())), pa.array([learned], pa.list_(pa.bool_())),
+            pa.array([[len(t) for t in texts]], pa.list_(pa.int64())), pa.array([words.tobytes()], pa.binary()),
+            pa.array([codes.astype(np.uint32).tobytes()], pa.binary())],
+            ["doc_ids", "learned", "lengths", "words", "codes"])
 
     for batch in batches:
-        for text in batch["text"].to_pylist():
-            texts.append(text)
-            size += len(text or "") // 6 + 1
+        for doc_id, learned, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "learned", "text")), strict=True):
+            rows.append((doc_id, learned, tokens(text)))
+            size += len(rows[-1][2])
             if size >= STRETCH:
-                yield from flush()
-                texts, size = [], 0
-    if texts:
-        yield from flush()
+                yield joined()
+                rows, size = [], 0
+    if rows:
+        yield joined()
 
 
-@dataclass(frozen=True)
-class BackoffAutomaton:
-    """States and arcs as sorted arrays: n-gram numbers, log-probabilities and backoff weights."""
-
-    grams: np.ndarray
-    log_probability: np.ndarray
-    backoff: np.ndarray
-    counts: np.ndarray
-    total: int
-    known: int
-
-    def find(self, grams: np.ndarray) -> np.ndarray:
-        """Places of n-grams in the arrays, -1 for those without a state."""
-        if not len(self.grams):
-            return np.full(len(grams), -1)
-        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
-        return np.where(self.grams[at] == grams, at, -1)
-
-    def traverse(self, words: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its arc's weight with all failure arcs before it, its count, and whether its word has a state.
-
-        The state before a token is the longest history with a state; failure
-        arcs are followed from there until a history continues with the token.
-        Tokens without a state get only the failure arcs' weights.
+class Stretch:
+    """The tokens of a stretch and its distinct n-grams.
+
+    ``grams`` and ``at`` hold for each length the sorted n-grams, and for each
+    token the place in them of the n-gram that ends there.
+    """
+
+    def __init__(self, row: dict) -> None:
+        self.number = row["stretch"]
+        self.doc_ids = row["doc_ids"]
+        self.lengths = np.array(row["lengths"], np.int64)
+        self.begins = np.cumsum(self.lengths) - self.lengths
+        self.learned = np.repeat(np.array(row["learned"], bool), self.lengths)
+        self.places = np.arange(len(self.learned)) - np.repeat(self.begins, self.lengths)
+        words = np.frombuffer(row["words"], np.uint64)
+        codes = np.frombuffer(row["codes"], np.uint32)
+        longer = [np.unique(g, return_inverse=True) for g in ngrams(words[codes], self.places)[1:]]
+        self.grams, self.at = zip((words, codes), *longer, strict=True)
+
+    def ending(self, length: int) -> np.ndarray:
+        """Tokens at which an n-gram of that length ends."""
+        return np.flatnonzero(self.places >= length - 1)
+
+    def counts(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per length: the n-grams and how often the training documents of the stretch hold them."""
+        for length, (grams, at) in enumerate(zip(self.grams, self.at, strict=True), 1):
+            here = self.ending(length)
+            yield length, grams, np.bincount(at[here], self.learned[here], len(grams))
+
+    def remains(self, model: Totals) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per length: counted histories and what the stretch's training documents leave of their occurrences.
+
+        An n-gram of the model leaves the discount, shared among its
+        occurrences; any other leaves all of them.
         """
-        states = [self.find(g) for g in ngrams(words, places)]
-        weight = np.zeros(len(words))
-        settled = np.zeros(len(words), bool)
-        for length in range(ORDER, 0, -1):
-            arc = states[length - 1]
-            take = ~settled & (arc >= 0) & (places >= length - 1)
-            weight[take] += self.log_probability[arc[take]]
-            settled |= take
-            if length > 1:  # the failure arc of the history of length - 1 words
-                history = np.roll(states[length - 2], 1)
-                fail = ~settled & (history >= 0) & (places >= length - 1)
-                weight[fail] += self.backoff[history[fail]]
-        word = states[0]
-        return weight, np.where(word >= 0, self.counts[word] if len(self.counts) else 0, 0), word >= 0
-
-
-def build(rows: pa.Table, total: int, known: int) -> BackoffAutomaton:
-    """Smooth the counts of the n-grams that get a state."""
-    column = {c: rows[c].to_numpy() for c in ("length", "gram", "history", "shorter", "count")}
-    order = np.argsort(column["gram"].view(np.uint64))
-    length, count = column["length"][order], column["count"][order].astype(np.float64)
-    gram, history, shorter = (column[c][order].view(np.uint64) for c in ("gram", "history", "shorter"))
-    states = BackoffAutomaton(gram, np.zeros(0), np.zeros(0), count, total, known)
-    probability = np.where(length == 1, (count + 1) / (total + known + 1), 0.0)
-    left = np.ones(len(gram))  # what a history leaves for words that no arc continues it with
-    for longer in range(2, ORDER + 1):
-        here = np.flatnonzero(length == longer)
-        before, tail = states.find(history[here]), states.find(shorter[here])
-        whole = (before >= 0) & (tail >= 0)
-        probability[here[~whole]] = np.nan
-        here, before, tail = here[whole], before[whole], tail[whole]
-        direct = np.maximum(count[here] - DISCOUNT, 0) / np.maximum(count[before], 1)
-        spent = np.bincount(before, direct, len(gram))
-        left = np.where(spent > 0, np.maximum(1 - spent, 1e-9), left)
-        probability[here] = direct + left[before] * probability[tail]
-    # Interpolated arcs already hold the shorter history's share, so a failure arc costs what is left.
-    kept = ~np.isnan(probability)
-    return BackoffAutomaton(gram[kept], np.log10(probability[kept]), np.log10(left[kept]), column["count"][order][kept],
-                            total, known)
-
-
-def score_texts(docs: DataFrame, training: Column, least_share: float = LEAST_SHARE) -> DataFrame:
+        for length in range(2, ORDER + 1):
+            here = self.ending(length)
+            here = here[self.learned[here]]
+            count = model.counts[length - 1][self.at[length - 1][here]]
+            left = np.where(count >= model.least, DISCOUNT / np.maximum(count, 1), 1.0)
+            history = model.counts[length - 2] >= model.least
+            amounts = np.bincount(self.at[length - 2][here - 1], left, len(history))
+            yield ORDER + length - 1, self.grams[length - 2][history], amounts[history]
+
+    def probabilities(self, model: Totals, total: int, known: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, its probability on its own and after the words before it."""
+        alone = (model.counts[0][self.at[0]] + 1) / (total + known + 1)
+        chance = alone.copy()
+        for length in range(2, ORDER + 1):
+            here = self.ending(length)
+            before = self.at[length - 2][here - 1]
+            count = model.counts[length - 1][self.at[length - 1][here]]
+            histories = model.counts[length - 2]
+            left = np.ones(len(histories))
+            left[histories >= model.least] = model.remains[length - 2] / histories[histories >= model.least]
+            direct = np.where(count >= model.least, (count - DISCOUNT) / np.maximum(histories[before], 1), 0.0)
+            chance[here] = direct + left[before] * chance[here]
+        return alone, chance
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Sums over the whole corpus, in the order in which a stretch sent its n-grams."""
+
+    counts: list[np.ndarray]
+    remains: list[np.ndarray]
+    least: int
+
+    @classmethod
+    def read(cls, answers: pa.Table, least: int) -> Totals:
+        parts: dict[int, list[np.ndarray]] = {kind: [] for kind in range(1, 2 * ORDER)}
+        for row in answers.select(["kind", "part", "totals"]).sort_by([("kind", "ascending"), ("part", "ascending")]).to_pylist():
+            parts[row["kind"]].append(np.frombuffer(row["totals"]))
+        found = [np.concatenate([np.zeros(0), *sums]) for sums in parts.values()]
+        return cls(found[:ORDER], found[ORDER:], least)
+
+
+def sent(stretch: int, amounts: Iterator[tuple[int, np.ndarray, np.ndarray]], parts: int) -> pa.Table:
+    """Sorted n-grams and their amounts, cut at the borders of equal parts of the range of numbers."""
+    borders = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
+    rows = []
+    for kind, grams, values in amounts:
+        cuts = np.searchsorted(grams, borders)
+        for part, (some, theirs) in enumerate(zip(np.split(grams, cuts), np.split(values, cuts), strict=True)):
+            if len(some):
+                rows.append((kind, part, stretch, some.tobytes(), theirs.astype(np.float64).tobytes()))
+    types = {"kind": pa.int32(), "part": pa.int32(), "stretch": pa.int64(), "grams": pa.binary(), "amounts": pa.binary()}
+    return pa.table([pa.array([row[i] for row in rows], t) for i, t in enumerate(types.values())], list(types))
+
+
+def added(rows: pa.Table) -> pa.Table:
+    """Answer each stretch with the totals of the n-grams it sent."""
+    grams = [np.frombuffer(g, np.uint64) for g in rows["grams"].to_pylist()]
+    amounts = np.concatenate([np.frombuffer(a) for a in rows["amounts"].to_pylist()])
+    _, at = np.unique(np.concatenate(grams), return_inverse=True)
+    totals = np.bincount(at, amounts)
+    answers = np.split(totals[at], np.cumsum([len(g) for g in grams])[:-1])
+    return pa.table([rows["kind"], rows["part"], rows["stretch"], pa.array([a.tobytes() for a in answers], pa.binary()),
+                     pa.array([np.count_nonzero(totals)] * len(grams), pa.int64())],
+                    ["kind", "part", "stretch", "totals", "n_seen"])
+
+
+def score_texts(docs: DataFrame, training: Column, least_count: int = LEAST_COUNT) -> DataFrame:
     """Score all documents (doc_id, text) with a model of those for which ``training`` holds.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score (words on their
     own) and score, both log10 probabilities of the text.
     """
-    counts = stored(docs.where(training).select("text").mapInArrow(
-        _counted, "length int, gram long, history long, shorter long, count long").groupBy("length", "gram").agg(
-        F.first("history").alias("history"), F.first("shorter").alias("shorter"), F.sum("count").alias("count")))
-    words = counts.where("length = 1").select("gram", "count")
-    total, known = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    # At most ORDER / least_share rows.
-    frequent = counts.where(F.col("count") >= max(2.0, least_share * total)).toArrow()
-    model = docs.sparkSession.sparkContext.broadcast(build(frequent, total, known))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = model.value
+    texts = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("learned"))
+    stretches = stored(texts.mapInArrow(side_by_side, STRETCHES_TYPE).withColumn("stretch", F.monotonically_increasing_id()))
+    size = lambda lengths: F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b)
+    of_learned = F.transform(F.arrays_zip("learned", "lengths"), lambda d: F.when(d["learned"], d["lengths"]).otherwise(0))
+    everything, total = stretches.select(size("lengths").alias("all"), size(of_learned).alias("learned")).agg(
+        F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
+    parts = everything // STRETCH + 1
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            words, places, begins = together(texts)
-            weight, count, held = automaton.traverse(words, places)
-            base = np.where(held, np.log10((count + 1) / (total + known + 1)), 0.0)
-            ends = np.append(begins[1:], len(words))
-            rare = [np.unique(words[a:b][~held[a:b]], return_counts=True) for a, b in zip(begins, ends, strict=True)]
-            add = lambda values: np.add.reduceat(values, begins) if len(begins) else values
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(ends - begins), pa.array(add(held.astype(np.int64))), pa.array(add(base)),
-                pa.array(add(weight)), pa.array([w.view(np.int64) for w, _ in rare], pa.list_(pa.int64())),
-                pa.array([n for _, n in rare], pa.list_(pa.int64()))],
-                ["doc_id", "n_tokens", "n_held", "base", "weight", "rare", "times"])
-
-    passed = stored(docs.select("doc_id", "text").mapInArrow(
-        scored, "doc_id long, n_tokens long, n_held long, base double, weight double, rare array<long>, times array<long>"
-    ).withColumn("row", F.monotonically_increasing_id()))  # ids may be null or repeated
-    each = passed.select("row", F.explode(F.arrays_zip("rare", "times")).alias("word")).select(
-        "row", F.col("word.rare").alias("gram"), F.col("word.times").alias("times"))
-    log = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(total + known + 1)))
-    rest = each.join(words, "gram", "left").groupBy("row").agg(
-        F.sum(F.col("times") * log).alias("rest"), F.sum(F.when(F.col("count") > 0, F.col("times"))).alias("more"))
-    return passed.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_held") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
-        (F.col("weight") + F.coalesce("rest", F.lit(0.0))).alias("score"))
+            for i in range(len(batch)):
+                stretch = Stretch(batch.slice(i, 1).to_pylist()[0])
+                yield from sent(stretch.number, stretch.counts(), parts).to_batches()
+
+    def left_over(row: pa.Table, answers: pa.Table) -> pa.Table:
+        stretch = Stretch(row.to_pylist()[0])
+        return sent(stretch.number, stretch.remains(Totals.read(answers, least_count)), parts)
+
+    def scored(row: pa.Table, answers: pa.Table) -> pa.Table:
+        stretch, model = Stretch(row.to_pylist()[0]), Totals.read(answers, least_count)
+        alone, chance = stretch.probabilities(model, total, known)
+        add = lambda values: pa.array(np.add.reduceat(values, stretch.begins))
+        return pa.table([pa.array(stretch.doc_ids, pa.int64()), pa.array(stretch.lengths),
+                         add((model.counts[0][stretch.at[0]] > 0).astype(np.int64)), add(np.log10(alone)), add(np.log10(chance))],
+                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    add_up = lambda rows: stored(rows.groupBy("kind", "part").applyInArrow(added, TOTALS_TYPE))
+    with_answers = lambda answers: stretches.groupBy("stretch").cogroup(answers.groupBy("stretch"))
+    counts = add_up(stretches.mapInArrow(counted, SENT_TYPE))
+    known = counts.where("kind = 1").groupBy("part").agg(F.first("n_seen").alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    remains = add_up(with_answers(counts).applyInArrow(left_over, SENT_TYPE))
+    return with_answers(counts.unionByName(remains)).applyInArrow(scored, SCORES_TYPE).select(
+        "doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def language_report(docs: DataFrame, folds: int = 7, held: int = 2) -> DataFrame:

@@ -41,6 +41,5 @@ def test_repeated_rows_keep_their_passages(odd):
 
 
 def test_equal_texts_score_alike(odd):
-    """With a share of 1, no word has a state and all of them are looked up by row."""
-    scored = language_model.score_texts(odd, odd["doc_id"] == 1, least_share=1.0).collect()
+    scored = language_model.score_texts(odd, odd["doc_id"] == 1).collect()
     assert len({(r.n_tokens, r.n_known, round(r.base_score, 6)) for r in scored if r.doc_id in (None, 1) and r.n_tokens > 1}) == 1
