@@ -4,8 +4,9 @@
 replaces them.  Three patterns find credentials by their form.  A second pass
 slides a window over every long token-like string and measures the Shannon
 entropy of the characters in it, separately for each character class (a random
-hex string reaches at most 4 bits a character, base64 text up to 6).  Strings
-that an allow-list pattern covers are not reported by the entropy pass.
+hex string reaches at most 4 bits a character, base64 text up to 6).  The entropy
+pass leaves out what the three patterns or an allow-list pattern cover, but
+still reports what is joined to it.
 
 A null text has no spans and stays null when redacted; an empty text has none.
 """
@@ -99,6 +100,19 @@ def random_stretches(string: str, kind: CharacterClass) -> Iterator[tuple[int, i
         yield found
 
 
+def uncovered(start: int, end: int, covered: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What sorted ranges leave of a stretch."""
+    for a, b in covered:
+        if a >= end:
+            break
+        if b > start:
+            if a > start:
+                yield start, a
+            start = b
+    if start < end:
+        yield start, end
+
+
 class SecretScanner:
     """Compiled patterns; ``spans`` gives the sorted spans of one text."""
 
@@ -121,22 +135,28 @@ class SecretScanner:
 
     def random_strings(self, text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
         """Random-looking stretches that neither a pattern nor the allow-list covers."""
-        new: list[tuple[int, int]] = []
+        new: list[tuple[int, int, CharacterClass]] = []
         for pattern, kind in self.classes:
             for match in pattern.finditer(text):
                 if not any(c.isdigit() for c in match[0]):
                     continue
                 for start, end in random_stretches(match[0], kind):
-                    new.append((match.start() + start, match.start() + end))
+                    new.append((match.start() + start, match.start() + end, kind))
         if not new:
-            return new
+            return []
         covered = [(start, end) for _, start, end in known]
         if self.allowed:
             covered += [m.span() for m in self.allowed.finditer(text)]
+        covered.sort()
+        left: list[tuple[int, int]] = []
+        for start, end, kind in new:
+            for a, b in uncovered(start, end, covered):
+                if (a, b) == (start, end):
+                    left.append((a, b))
+                elif b - a >= kind.window:
+                    left += [(a + first, a + last) for first, last in random_stretches(text[a:b], kind)]
         merged: list[tuple[int, int]] = []
-        for start, end in sorted(new):
-            if any(a < end and start < b for a, b in covered):
-                continue
+        for start, end in sorted(left):
             if merged and start <= merged[-1][1]:
                 merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
             else:

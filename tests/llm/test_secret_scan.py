@@ -60,6 +60,20 @@ def test_random_strings_are_found_unless_allowed():
     assert scanner.spans("thequickbrownfoxjumpsoverthelazydog" * 3) == []
 
 
+def test_secrets_joined_to_known_or_allowed_strings_are_found():
+    """All keys and addresses are made up for the test."""
+    scanner = SecretScanner()
+    uuid, access = "3f2504e0-4f89-41d3-9a0c-0305e82c3301", "AKIA" + "Q7" * 8
+    for joint in "/-_=":
+        for known, kinds in ((uuid, []), (access, ["access"])):
+            text = f"see {known}{joint}{RANDOM_KEY} end"
+            spans = scanner.spans(text)
+            assert [kind for kind, _, _ in spans] == [*kinds, "entropy"]
+            assert spans[-1][1] >= 4 + len(known) and RANDOM_KEY in text[spans[-1][1]:spans[-1][2]]
+    both = scanner.spans(f"{RANDOM_KEY}/{uuid}/{RANDOM_KEY}")
+    assert [kind for kind, _, _ in both] == ["entropy", "entropy"]
+
+
 def test_redact_keeps_everything_else(spark, documents):
     docs = documents([None, "", f"a {RANDOM_KEY} b token: abcdefgh12 c"])
     assert [r[0] for r in docs.orderBy("doc_id").select(redact("text")).collect()] == [
