@@ -19,9 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import jobs, secret_scan, sentencepiece_bpe, shingle_join, source_mix, toxicity
+from shelfwise.llm.storage import stored
 from shelfwise.session import work_dir
 
 
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, as ids may be null or repeated; written, so that retries agree."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = toxicity.train(docs, jobs.table(spark, data_dir, "labels"))
@@ -30,8 +36,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies, and all that are like no other."""
-    kept = shingle_join.similar_documents(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = with_row_numbers(docs)
+    groups = shingle_join.similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,9 +52,10 @@ def black_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix takes its words, to the nearest whole number; texts without words go."""
-    taken = source_mix.mix_sources(docs).where("size > 0").select(
-        "doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).where("_times > 0")
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    rows = with_row_numbers(docs)
+    taken = source_mix.mix_sources(rows, keys=["_row"]).where("size > 0").select(
+        "_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).where("_times > 0")
+    return rows.join(taken, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -75,9 +75,12 @@ def apportion(parties: DataFrame, group: Sequence[str], order: Sequence[Column],
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
-                seed: int = 17, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per document: doc_id, source, size, source_size, target and taken, all but the first two in words."""
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                seed: int = 17, block_words: int = BLOCK_WORDS, keys: Sequence[str] = ()) -> DataFrame:
+    """Per document: doc_id, source, size, source_size, target and taken, all but the first two in words.
+
+    ``keys`` are columns that tell rows of equal id apart; they are returned as well.
+    """
+    sized = docs.select("doc_id", "source", *keys, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     targets = source_targets(per_source, weights, share, most).join(
         per_source.select(F.col("source").alias("_source"), "documents"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
@@ -93,10 +96,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size", "quota")
 
     placed = sharded.join(shard_quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
-    seeded = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id")
+    seeded = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", *keys)
     start = F.sum("size").over(seeded) - F.col("size")
     wanted = F.least(F.col("quota") * block_words, F.floor(most * F.col("shard_size")))
     rounds = F.when(F.col("shard_size") > 0, F.floor(wanted / F.col("shard_size"))).otherwise(0)
     rest = wanted - rounds * F.col("shard_size")
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "source", *keys, "size", "source_size", "target", taken.cast("long").alias("taken"))

@@ -1,6 +1,7 @@
 """The stages in a row over the smallest sample."""
 
 import os
+from collections import Counter
 
 import corpus_pipeline
 
@@ -22,3 +23,18 @@ def test_stages_keep_columns_and_take_effect(spark, data_root):
 
 def test_run(spark, data_root):
     assert "token_ids" in corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001")).columns
+
+
+def test_rows_with_null_and_repeated_ids(spark):
+    """Near copies leave one row; rows that are like no other stay, and none is multiplied by others of its id."""
+    text = lambda name: " ".join(f"{name}{i}" for i in range(64))
+    rows = [(None, text("a")), (None, text("b")), (7, text("c")), (7, text("c")), (7, text("d")), (8, text("c")), (None, text("c")),
+            (None, None)]
+    docs = spark.createDataFrame([(i, t, "web", len(t or "")) for i, t in rows],
+                                 "doc_id long, text string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(None, text("a")), (None, text("b")), (7, text("c")), (7, text("d")), (None, None)])
+    mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert sum(mixed.values()) == 11  # 1.5 times the words of seven texts of one block each, rounded to whole blocks
+    assert set(mixed) == {row for row in rows if row[1]}
