@@ -22,6 +22,7 @@ training documents every token is unknown.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,8 +38,9 @@ ORDER = 3
 DISCOUNT = 0.7
 #: Pairs and triples of words that occur less often in all training documents together have no probability of their own.
 LEAST_COUNT = 2
-#: Tokens that a task holds at once, and n-grams that it adds up at once.
-STRETCH = 1_000_000
+#: Tokens that a stretch holds, and tokens of the corpus for each part of the range of n-gram numbers.
+STRETCH = 250_000
+PART = 2_000_000
 END = np.array([0x5851F42D4C957F2D], np.uint64)
 
 STRETCHES_TYPE = "doc_ids array<long>, learned array<boolean>, lengths array<long>, words binary, codes binary"
@@ -71,6 +73,15 @@ def ngrams(text: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Counts and word places take a fraction of their size, as few of them are large."""
+    return zlib.compress(numbers.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), kind)
+
+
 def side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole texts side by side: distinct words, and for each token the place of its word in them."""
     rows: list[tuple[int | None, bool, np.ndarray]] = []
@@ -82,7 +93,7 @@ def side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([
             pa.array([ids], pa.list_(pa.int64())), pa.array([learned], pa.list_(pa.bool_())),
             pa.array([[len(t) for t in texts]], pa.list_(pa.int64())), pa.array([words.tobytes()], pa.binary()),
-            pa.array([codes.astype(np.uint32).tobytes()], pa.binary())],
+            pa.array([packed(codes.astype(np.uint32))], pa.binary())],
             ["doc_ids", "learned", "lengths", "words", "codes"])
 
     for batch in batches:
@@ -111,7 +122,7 @@ class Stretch:
         self.learned = np.repeat(np.array(row["learned"], bool), self.lengths)
         self.places = np.arange(len(self.learned)) - np.repeat(self.begins, self.lengths)
         words = np.frombuffer(row["words"], np.uint64)
-        codes = np.frombuffer(row["codes"], np.uint32)
+        codes = unpacked(row["codes"], np.uint32)
         longer = [np.unique(g, return_inverse=True) for g in ngrams(words[codes], self.places)[1:]]
         self.grams, self.at = zip((words, codes), *longer, strict=True)
 
@@ -168,7 +179,7 @@ class Totals:
     def read(cls, answers: pa.Table, least: int) -> Totals:
         parts: dict[int, list[np.ndarray]] = {kind: [] for kind in range(1, 2 * ORDER)}
         for row in answers.select(["kind", "part", "totals"]).sort_by([("kind", "ascending"), ("part", "ascending")]).to_pylist():
-            parts[row["kind"]].append(np.frombuffer(row["totals"]))
+            parts[row["kind"]].append(unpacked(row["totals"]))
         found = [np.concatenate([np.zeros(0), *sums]) for sums in parts.values()]
         return cls(found[:ORDER], found[ORDER:], least)
 
@@ -181,7 +192,7 @@ def sent(stretch: int, amounts: Iterator[tuple[int, np.ndarray, np.ndarray]], pa
         cuts = np.searchsorted(grams, borders)
         for part, (some, theirs) in enumerate(zip(np.split(grams, cuts), np.split(values, cuts), strict=True)):
             if len(some):
-                rows.append((kind, part, stretch, some.tobytes(), theirs.astype(np.float64).tobytes()))
+                rows.append((kind, part, stretch, some.tobytes(), packed(theirs.astype(np.float64))))
     types = {"kind": pa.int32(), "part": pa.int32(), "stretch": pa.int64(), "grams": pa.binary(), "amounts": pa.binary()}
     return pa.table([pa.array([row[i] for row in rows], t) for i, t in enumerate(types.values())], list(types))
 
@@ -189,11 +200,11 @@ def sent(stretch: int, amounts: Iterator[tuple[int, np.ndarray, np.ndarray]], pa
 def added(rows: pa.Table) -> pa.Table:
     """Answer each stretch with the totals of the n-grams it sent."""
     grams = [np.frombuffer(g, np.uint64) for g in rows["grams"].to_pylist()]
-    amounts = np.concatenate([np.frombuffer(a) for a in rows["amounts"].to_pylist()])
+    amounts = np.concatenate([unpacked(a) for a in rows["amounts"].to_pylist()])
     _, at = np.unique(np.concatenate(grams), return_inverse=True)
     totals = np.bincount(at, amounts)
     answers = np.split(totals[at], np.cumsum([len(g) for g in grams])[:-1])
-    return pa.table([rows["kind"], rows["part"], rows["stretch"], pa.array([a.tobytes() for a in answers], pa.binary()),
+    return pa.table([rows["kind"], rows["part"], rows["stretch"], pa.array([packed(a) for a in answers], pa.binary()),
                      pa.array([np.count_nonzero(totals)] * len(grams), pa.int64())],
                     ["kind", "part", "stretch", "totals", "n_seen"])
 
@@ -210,7 +221,7 @@ def score_texts(docs: DataFrame, training: Column, least_count: int = LEAST_COUN
     of_learned = F.transform(F.arrays_zip("learned", "lengths"), lambda d: F.when(d["learned"], d["lengths"]).otherwise(0))
     everything, total = stretches.select(size("lengths").alias("all"), size(of_learned).alias("learned")).agg(
         F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
-    parts = everything // STRETCH + 1
+    parts = everything // PART + 1
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
