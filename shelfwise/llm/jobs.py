@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    language_model, secret_scan, sentencepiece_bpe, shingle_join, source_mix, substring_dedup, toxicity,
-    vector_neighbours,
+    language_model, license_scan, secret_scan, sentencepiece_bpe, shingle_join, source_mix, substring_dedup,
+    token_alignment, toxicity, vector_neighbours,
 )
 
 BPE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +64,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat earlier passages, and a digest of the rest."""
     kept = substring_dedup.remove_repeated_passages(table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return license_scan.license_report(table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and a SentencePiece model line up in every document."""
+    byte_file = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_MODEL)
+    return token_alignment.alignment_report(table(spark, data_dir, "documents"), byte_file, bpe_model())

@@ -56,8 +56,11 @@ def _long_word(word: bytes) -> int:
 def word_hashes(text: str | None, lower: bool = False) -> np.ndarray:
     """One hash for each word of a text, in order; none for a null text."""
     data = (text or "").encode()
-    if lower:
-        data = data.lower()
+    return byte_word_hashes(data.lower() if lower else data)
+
+
+def byte_word_hashes(data: bytes) -> np.ndarray:
+    """One hash for each word of a UTF-8 text, in order."""
     if len(data) <= _CHUNK:
         return _chunk_hashes(np.frombuffer(data, np.uint8))
     found, at = [], 0
