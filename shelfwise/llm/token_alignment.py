@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from tokenizers import Tokenizer
 from shelfwise.llm.storage import stored
 from shelfwise.llm.words import offsets
 
+#: How a byte-level tokenizer cuts a text before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts are encoded in slices of about this many characters.
 SLICE = 500_000
 #: A block ends with this many texts, or with this many places in the index.
@@ -60,15 +63,21 @@ def _byte_of() -> dict[str, int]:
 
 
 class TokenizerPair:
-    """A byte-level tokenizer (A), given a space before each text, and a SentencePiece model (B), which adds one itself."""
+    """A byte-level tokenizer (A), given a space before each text, and a SentencePiece model (B), which adds one itself.
+
+    A's ids must follow the order of its merges, as they do in byte-level files that were trained as a whole.
+    """
 
     def __init__(self, byte_file: str, piece_file: str) -> None:
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
+        file = Tokenizer.from_file(byte_file)
+        special = set(file.get_added_tokens_decoder())
+        self.bytes_a = [bytes(map(_byte_of().__getitem__, file.id_to_token(i))) for i in range(file.get_vocab_size())]
+        # The strings of special tokens in a text are ordinary text.
+        ranks = {entry: i for i, entry in enumerate(self.bytes_a) if i not in special}
+        self.a = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         piece = lambda i: (bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
                            else self.b.id_to_piece(i).replace("▁", " ").encode())
-        self.bytes_a = [bytes(map(_byte_of().__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
         self.bytes_b = [piece(i) for i in range(self.b.get_piece_size())]
         self.lengths_a, self.lengths_b = (np.array(list(map(len, entries))) for entries in (self.bytes_a, self.bytes_b))
         # Each id in decimal, once as a token inside its side of a group and once as the last one there.
@@ -77,12 +86,11 @@ class TokenizerPair:
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Both tokenizers' ids for each text; none if the tokens' bytes are not the text's."""
-        encoded = self.a.encode_batch_fast([f" {text}" for text in texts], add_special_tokens=False)
-        for text, one, b in zip(texts, encoded, self.b.encode(texts, num_threads=1), strict=True):
-            data = f" {text}".encode()
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1), strict=True):
+            a, data = self.a.encode_ordinary(f" {text}"), f" {text}".encode()
             same = text and all(b"".join(map(entries.__getitem__, ids)) == data
-                                for entries, ids in ((self.bytes_a, one.ids), (self.bytes_b, b)))
-            yield np.array(one.ids if same else [], np.int64), np.array(b if same else [], np.int64)
+                                for entries, ids in ((self.bytes_a, a), (self.bytes_b, b)))
+            yield np.array(a if same else [], np.int64), np.array(b if same else [], np.int64)
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, int, str]:
         """The linked tokens as pairs of ids in one number, how many groups there are, and a digest of them.
