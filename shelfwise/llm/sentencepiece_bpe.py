@@ -18,6 +18,7 @@ import functools
 import math
 import re
 from array import array
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -28,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 500_000
-CACHED_PAIRS = 500_000
+CACHED_WORDS = 200_000
+CACHED_PAIRS = 200_000
 
 
 class MergeTable:
@@ -44,8 +45,8 @@ class MergeTable:
         self.id = {self.pieces[i]: i for i in ids if not special(i)}
         self.byte_id = {int(self.pieces[i][3:5], 16): i for i in ids if model.is_byte(i)}
         byte_of = {i: bytes([b]) for b, i in self.byte_id.items()}
-        self.bytes = [byte_of.get(i, b"" if model.is_control(i) else piece.replace(SPACE, " ").encode())
-                      for i, piece in enumerate(self.pieces)]
+        self.bytes = pa.array([byte_of.get(i, b"" if model.is_control(i) else piece.replace(SPACE, " ").encode())
+                               for i, piece in enumerate(self.pieces)], pa.large_binary())
         if any(SPACE in piece.lstrip(SPACE) for piece in self.id):
             raise ValueError("the model has pieces that reach over a space")
         if len(self.byte_id) != 256:
@@ -167,9 +168,14 @@ class MergeTable:
             self.recent[word] = ids
         return ids
 
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode(errors="replace")
-        return text[1:] if text.startswith(" ") else text
+    def decode(self, ids: pa.Array, ends: np.ndarray) -> Iterator[str]:
+        """The texts of several stretches of ids; each ends before the position in ``ends``."""
+        pieces = self.bytes.take(ids)
+        _, borders, joined = pieces.buffers()
+        borders = np.frombuffer(borders, np.int64)[pieces.offset + np.array([0, *ends])]
+        for start, end in zip(borders, borders[1:]):
+            text = joined[start:end].to_pybytes().decode(errors="replace") if end > start else ""
+            yield text[1:] if text.startswith(" ") else text
 
 
 @functools.cache
@@ -183,7 +189,7 @@ def encode(text: Column | str, model_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         table = merge_table(model_file)
-        encoded = [table.encode(text or "") for text in texts.to_pylist()]
+        encoded = [table.encode(text.as_py() or "") for text in texts]
         offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int64) // 4
         ids = np.frombuffer(b"".join(encoded), np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
@@ -198,8 +204,8 @@ def decode(ids: Column | str, model_file: str) -> Column:
     def text_of(arrays: pa.Array) -> pa.Array:
         table = merge_table(model_file)
         arrays = arrays.fill_null([])
-        ids, ends = arrays.flatten().to_pylist(), np.cumsum(pc.list_value_length(arrays).to_numpy()).tolist()
-        return pa.array([table.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
+        ends = np.cumsum(pc.list_value_length(arrays).to_numpy(), dtype=np.int64)
+        return pa.array(table.decode(arrays.flatten(), ends), pa.string())
 
     return text_of(ids)
 
