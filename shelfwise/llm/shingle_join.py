@@ -72,8 +72,8 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sets: dict[bytes, np.ndarray] = {}
     held = 0
     for batch in batches:
-        for text in batch["text"].to_pylist():
-            found = shingle_set(text)
+        for text in batch["text"]:
+            found = shingle_set(text.as_py())
             if len(found) and sets.setdefault(hashlib.blake2b(found, digest_size=16).digest(), found) is found:
                 held += len(found)
             if held >= COUNTED_AT_ONCE:
@@ -119,8 +119,8 @@ def document_sets(docs: DataFrame, percent: int) -> DataFrame:
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                found = shingle_set(text)
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                found = shingle_set(text.as_py())
                 first, share, usual = prefix(found, *common.value, percent) if len(found) else (found, 0, 0)
                 rows.append((doc_id, len(found), hashlib.blake2b(found, digest_size=16).digest(), first.view(np.int64),
                              share, 1000 * usual // (len(found) or 1)))
@@ -140,8 +140,8 @@ def _similar(percent: int) -> Column:
     @F.arrow_udf("boolean")
     def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
         answers = []
-        for one, other in zip(ones.to_pylist(), others.to_pylist(), strict=True):
-            a, b = recent_set(one), shingle_set(other)
+        for one, other in zip(ones, others, strict=True):
+            a, b = recent_set(one.as_py()), shingle_set(other.as_py())
             both = len(np.intersect1d(a, b, assume_unique=True))
             answers.append(100 * both >= percent * (len(a) + len(b) - both))
         return pa.array(answers, pa.bool_())
