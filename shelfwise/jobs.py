@@ -364,10 +364,52 @@ def parameterized_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_on_tables(_tables(spark, data_dir), LARGE_RECEIPTS_SQL, {"least": 100})
 
 
+def daily_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add new receipts to the daily sales table per warehouse and category; return the table."""
+    from shelfwise.plans.sales_mart import add_receipts
+    from shelfwise.session import kept_dir
+
+    return add_receipts(_tables(spark, data_dir), kept_dir(spark, "daily_sales", data_dir))
+
+
+def receipt_count_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write daily sketches of receipt ids; receipts per region, department and month estimated from them."""
+    from shelfwise.plans.receipt_sketches import add_sketches, receipts_per_department
+
+    return receipts_per_department(add_sketches(_tables(spark, data_dir), _out(spark, "receipt_sketches")))
+
+
+def reference_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the eight tables without rows that break a reference, which are set aside; count both."""
+    from shelfwise.sources.checked import reference_checked_load as load
+
+    _, _, counts = load(_tables(spark, data_dir), _out(spark, "checked_tables"), "retail_checked")
+    return counts
+
+
+# --- stock decisions ---
+
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spare stock sent to warehouses that are short of it."""
+    from shelfwise.plans.transfers import stock_transfer_plan as plan
+
+    return plan(_tables(spark, data_dir))
+
+
+def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best sellers of its region that each warehouse does not stock."""
+    from shelfwise.plans.assortment import assortment_gaps as gaps
+
+    return gaps(_tables(spark, data_dir))
+
+
 # --- streams ---
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = _out(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    """Where a stream over ``data_dir`` writes and keeps its place; a later session resumes it."""
+    from shelfwise.session import kept_dir
+
+    root = kept_dir(spark, name, data_dir)
     return f"{root}/out", f"{root}/checkpoint"
 
 
@@ -383,7 +425,7 @@ def receipt_line_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwise.streaming.changelog import run_to_end
     from shelfwise.streaming.ingest import ingested_lines, start_line_ingest
 
-    out, checkpoint = _stream_dirs(spark, "line_ingest")
+    out, checkpoint = _stream_dirs(spark, "line_ingest", data_dir)
     run_to_end(start_line_ingest(spark, _source(spark, data_dir, "salestransactionitem"), out,
                                  checkpoint))
     return ingested_lines(spark, out)
@@ -394,7 +436,7 @@ def streaming_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwise.streaming import aggregates as S
     from shelfwise.streaming.changelog import run_to_end
 
-    out, checkpoint = _stream_dirs(spark, "streaming_category_revenue")
+    out, checkpoint = _stream_dirs(spark, "streaming_category_revenue", data_dir)
     lines = S.line_stream(spark, _source(spark, data_dir, "salestransactionitem"))
     for query in S.start_category_revenue(lines, _tables(spark, data_dir), out, checkpoint):
         run_to_end(query)
@@ -406,7 +448,7 @@ def streaming_warehouse_revenue(spark: SparkSession, data_dir: str) -> DataFrame
     from shelfwise.streaming import aggregates as S
     from shelfwise.streaming.changelog import run_to_end
 
-    out, checkpoint = _stream_dirs(spark, "streaming_warehouse_revenue")
+    out, checkpoint = _stream_dirs(spark, "streaming_warehouse_revenue", data_dir)
     headers = S.header_stream(spark, _source(spark, data_dir, "salestransaction"))
     run_to_end(S.start_warehouse_revenue(headers, out, checkpoint))
     return S.warehouse_revenue_result(spark, out, _tables(spark, data_dir).warehouse)
@@ -417,7 +459,7 @@ def streaming_product_units(spark: SparkSession, data_dir: str) -> DataFrame:
     from shelfwise.streaming import aggregates as S
     from shelfwise.streaming.changelog import run_to_end
 
-    out, checkpoint = _stream_dirs(spark, "streaming_product_units")
+    out, checkpoint = _stream_dirs(spark, "streaming_product_units", data_dir)
     lines = S.line_stream(spark, _source(spark, data_dir, "salestransactionitem"))
     run_to_end(S.start_product_units(lines, out, checkpoint))
     return S.product_units_result(spark, out)
@@ -428,12 +470,40 @@ def streaming_daily_warehouse_revenue(spark: SparkSession, data_dir: str) -> Dat
     from shelfwise.streaming import aggregates as S
     from shelfwise.streaming.changelog import run_to_end
 
-    out, checkpoint = _stream_dirs(spark, "streaming_daily_warehouse_revenue")
+    out, checkpoint = _stream_dirs(spark, "streaming_daily_warehouse_revenue", data_dir)
     headers = S.header_stream(spark, _source(spark, data_dir, "salestransaction"))
     run_to_end(S.start_daily_warehouse_revenue(headers, out, checkpoint))
     return S.daily_warehouse_revenue_result(spark, out)
 
 
+def _assembly(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Run the receipt assembly to the end of both streams; return its two folders."""
+    from shelfwise.streaming import aggregates as S
+    from shelfwise.streaming.assembly import start_receipt_assembly
+    from shelfwise.streaming.changelog import run_to_end
+
+    out, checkpoint = _stream_dirs(spark, "receipt_assembly", data_dir)
+    headers = S.header_stream(spark, _source(spark, data_dir, "salestransaction"))
+    lines = S.line_stream(spark, _source(spark, data_dir, "salestransactionitem"))
+    run_to_end(start_receipt_assembly(headers, lines, out, checkpoint))
+    return out, checkpoint
+
+
+def receipt_assembly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole receipts from a stream of headers and one of lines, whichever comes first."""
+    from shelfwise.streaming.assembly import assembled_receipts
+
+    out, _ = _assembly(spark, data_dir)
+    return assembled_receipts(spark, out)
+
+
+def waiting_receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that the receipt assembly has read but whose header has not come."""
+    from shelfwise.streaming.assembly import waiting_lines
+
+    return waiting_lines(spark, *_assembly(spark, data_dir))
+
+
 # --- approximate answers and market-basket analysis ---
 
 def approx_receipts_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

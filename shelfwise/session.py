@@ -16,6 +16,7 @@ shuffle output below the adaptive threshold at run time.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import datetime, timezone
 
@@ -70,8 +71,8 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``, the same in every session, or the one set on the context."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder every executor can reach"
@@ -85,6 +86,12 @@ def run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def kept_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder where a job keeps its state for ``source``; later sessions go on from there."""
+    root = checkpoint_root(spark).rstrip("/")
+    return f"{root}/shelfwise/{name}/{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A new folder path under the shared checkpoint folder, unique to this call."""
     root = checkpoint_root(spark).rstrip("/")
