@@ -2,14 +2,16 @@
 
 ``data_dir`` holds the eight exported retail tables as Parquet.  The
 five filtered reports also take a choice of region, warehouse, category and
-days; without one they run with every dimension ``All`` and an open range.  Jobs that write (loading, export, dashboard refresh, upsert,
-ingest) put their output under the shared folder named by
+days; without one they run with every dimension ``All`` and an open range.
+Jobs that write (loading, export, dashboard refresh, upsert, ingest) put their output under the shared folder named by
 ``spark.checkpoint.dir`` and return what they wrote.  Each job first applies
 the join-planning settings of ``shelfwise.session`` to the session it is given.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators.filters import Filters
@@ -28,6 +30,11 @@ GROUP BY region
 """
 
 
+# The week of the year's largest sales.
+HOLIDAY_WEEK = Filters(start_date="2024-11-25", end_date="2024-12-01")
+LAST_QUARTER_WEST = Filters(region="West", start_date="2024-10-01", end_date="2024-12-31")
+
+
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
     apply_join_planning(spark)
     return read_tables(spark, data_dir)
@@ -60,6 +67,38 @@ def promotion_candidates(spark: SparkSession, data_dir: str, filters: Filters =
     return reports.promotion_candidates(_tables(spark, data_dir), filters)
 
 
+# --- the filtered reports for particular choices ---
+
+def warehouse_performance_range(spark: SparkSession, data_dir: str, filters: Filters = HOLIDAY_WEEK) -> DataFrame:
+    """Warehouse ranking over a narrow date range, by default the holiday week of 2024."""
+    return reports.warehouse_performance(_tables(spark, data_dir), filters)
+
+
+def promotion_candidates_range(spark: SparkSession, data_dir: str, filters: Filters = HOLIDAY_WEEK) -> DataFrame:
+    """Promotion candidates from units sold in a narrow date range, by default the holiday week of 2024."""
+    return reports.promotion_candidates(_tables(spark, data_dir), filters)
+
+
+def category_revenue_by_region(spark: SparkSession, data_dir: str, region: str = "West") -> DataFrame:
+    """Revenue of the first named category in one region."""
+    tables = _tables(spark, data_dir)
+    return reports.category_revenue(tables, _one_category(
+        Filters(region=region), tables.category.where("name IS NOT NULL").orderBy("categoryid")))
+
+
+def restock_alerts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restock alerts of the first category name that several categories share."""
+    tables = _tables(spark, data_dir)
+    shared = tables.category.where("name IS NOT NULL").groupBy("name").count().where("count > 1").orderBy("name")
+    return reports.restock_alerts(tables, _one_category(Filters(), shared))
+
+
+def _one_category(filters: Filters, categories: DataFrame) -> Filters:
+    """The choice narrowed to the first row's name; to a name that no category has if there is no row."""
+    first = categories.select("name").first()
+    return replace(filters, category=first["name"] if first else "")
+
+
 # --- the five reports, all-time form ---
 
 def category_revenue_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,6 +381,13 @@ def all_time_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export(_tables(spark, data_dir), _out(spark, "all_time_reports"))
 
 
+def filtered_report_export(spark: SparkSession, data_dir: str, filters: Filters = LAST_QUARTER_WEST) -> DataFrame:
+    """Write the five reports for one filter choice, one folder each; rows written per report."""
+    from shelfwise.plans.dashboard import filtered_report_export as export
+
+    return export(_tables(spark, data_dir), filters, _out(spark, "filtered_reports"))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the five filtered reports for the default choice; return the 13 figures."""
     from shelfwise.operators.filters import Filters
@@ -403,6 +449,20 @@ def assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps(_tables(spark, data_dir))
 
 
+def supplier_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Few suppliers per warehouse that together deliver what it should restock."""
+    from shelfwise.plans.supplier_cover import supplier_cover as cover
+
+    return cover(_tables(spark, data_dir))
+
+
+def demand_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a product's demand changed lastingly."""
+    from shelfwise.plans.demand_breaks import demand_breaks as breaks
+
+    return breaks(_tables(spark, data_dir))
+
+
 # --- streams ---
 
 def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.filters import Filters
 from shelfwise.plans import lookups, reports, summaries
+from shelfwise.sources.jdbc import extracted_tables
 from shelfwise.sources.tables import Tables
 from shelfwise.sources.writing import publish, written_counts
 
@@ -85,11 +86,25 @@ def dashboard_refresh(tables: Tables, filters: Filters, out_root: str,
     return headline_figures(written)
 
 
+def _export(reports_by_name: list[tuple[str, DataFrame]], out_root: str, namespace: str | None) -> DataFrame:
+    """Write each report, sorted as it states, to its own folder and count the rows written."""
+    return written_counts([(name, publish(report, out_root, name, namespace)[1]) for name, report in reports_by_name],
+                          "report_name")
+
+
+def filtered_report_export(tables: Tables, filters: Filters, out_root: str,
+                           namespace: str | None = None) -> DataFrame:
+    """Write the five reports for a filter choice; a missing day is the first or last sales day."""
+    resolved = resolve_defaults(tables, filters)
+    return _export([(name, report(tables, resolved)) for name, report in FILTERED_REPORTS], out_root, namespace)
+
+
 def all_time_report_export(tables: Tables, out_root: str,
                            namespace: str | None = None) -> DataFrame:
-    """Write the five all-time reports, each sorted as stated, and count their rows."""
-    written = []
-    for name, report in ALL_TIME_REPORTS:
-        _, back = publish(report(tables), out_root, name, namespace)
-        written.append((name, back))
-    return written_counts(written, "report_name")
+    """Write the five all-time reports and count their rows."""
+    return _export([(name, report(tables)) for name, report in ALL_TIME_REPORTS], out_root, namespace)
+
+
+def dashboard_from_database(spark: SparkSession, url: str, properties: dict[str, str], out_root: str) -> DataFrame:
+    """Copy a database's eight tables, then compute the dashboard's figures from the copy."""
+    return dashboard_refresh(extracted_tables(spark, url, properties, f"{out_root}/tables"), Filters(), out_root)
