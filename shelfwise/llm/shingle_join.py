@@ -14,10 +14,11 @@ when the sets' Jaccard similarity reaches ``percent``.
 * Pairs that pass are verified on their whole texts.
 
 Documents that meet in a shingle are first compared with the one among them that
-holds most common shingles, then with a few more of that kind, and last with
-every member that is still in another component.  Large groups of near copies
-are mostly joined after the first two steps, so that few pairs are left.  No
-link between components is lost.
+holds most common shingles.  That joins most groups of near copies.  Members of
+a group that are still in different components are then compared with each
+other inside tasks, a part of the group with another part at a time.  A task
+returns which components hang together, not pairs, so that what is passed on
+never grows with the square of a group.  No link between components is lost.
 
 A text of fewer than five words is one shingle.  A null text or one without
 words has none and links with nothing.
@@ -27,7 +28,8 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +47,11 @@ PERCENT = 80
 COUNTED_AT_ONCE = 2_000_000
 MOST_COMMON = 500_000
 COMMON_FROM = 4
-PIVOTS = 8
+#: Documents of a group that are compared with as many others in one task, and shingles looked up at once for it.
+PART_DOCUMENTS = 400
+SHINGLES_AT_ONCE = 4096
+#: Steps in which the logarithm of a set's size is measured.
+SCALE = 1_000_000_000
 #: Cells of the table that tells which documents' texts to fetch.
 CELLS = 1 << 19
 
@@ -54,7 +60,7 @@ def shingle_set(text: str | None) -> np.ndarray:
     return shingles(word_hashes(text, lower=True), WORDS)
 
 
-@functools.lru_cache(maxsize=64)
+@functools.lru_cache(maxsize=16)
 def recent_set(text: str | None) -> np.ndarray:
     """The same, kept for texts that many others are compared with."""
     return shingle_set(text)
@@ -149,6 +155,16 @@ def _similar(percent: int) -> Column:
     return similar("text_a", "text_b")
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents with the ids in ``wanted``, and some more: those that share a cell with one of them.
+
+    At most ``CELLS`` rows are broadcast, so that other texts stay where they are.
+    """
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell")
+    return docs.select("doc_id", "text", cell).join(
+        F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi").drop("cell")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that link: first by what their prefixes share, then by their whole texts."""
     side = lambda name: sets.select(*[F.col(c).alias(f"{c}_{name}" if c != "doc_id" else name)
@@ -159,26 +175,47 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int)
         (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
         & (F.size(F.array_intersect(cut("a"), cut("b"))) >= F.least("share_a", "share_b"))
     ).select("a", "b"))
-    # At most CELLS rows; a document that only shares a cell is dropped by the joins.
-    cell = lambda of: F.pmod(F.xxhash64(of), F.lit(CELLS)).alias("cell")
-    wanted = passed.select(F.explode(F.array("a", "b")).alias("doc_id")).select(cell("doc_id")).distinct()
-    texts = docs.select("doc_id", "text", cell("doc_id")).join(F.broadcast(wanted), "cell", "left_semi")
+    texts = _texts_of(docs, passed.select(F.explode(F.array("a", "b")).alias("doc_id")))
     both = passed.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     return stored(both.where(_similar(percent)).select("a", "b"))
 
 
-def _across(groups: DataFrame, pivots: int | None, percent: int) -> DataFrame:
-    """Pairs of a group that are still in different components; with ``pivots``, only of that many central members."""
-    some = groups
-    if pivots:
-        central = Window.partitionBy("centre").orderBy(F.desc("usual"), "doc_id")
-        some = groups.withColumn("rank", F.row_number().over(central)).where(F.col("rank") <= pivots)
-    one = some.select("centre", *[F.col(c).alias(f"{c}_1") for c in ("doc_id", "component", "size")])
-    return one.join(groups, "centre").where(
-        (F.col("component_1") != F.col("component"))
-        & (100 * F.least("size", "size_1") >= percent * F.greatest("size", "size_1"))
-    ).select(F.least("doc_id", "doc_id_1").alias("a"), F.greatest("doc_id", "doc_id_1").alias("b")).distinct()
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of several sets have in common."""
+    values, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(found) for found in sets])
+    shared = times[at] > 1
+    columns, owner = (np.cumsum(times > 1) - 1)[at[shared]], owner[shared]
+    order = np.argsort(columns, kind="stable")
+    columns, owner = columns[order], owner[order]
+    common = np.diag([float(len(found)) for found in sets])
+    for start in range(0, int((times > 1).sum()), SHINGLES_AT_ONCE):
+        low, high = np.searchsorted(columns, [start, start + SHINGLES_AT_ONCE])
+        holds = np.zeros((len(sets), SHINGLES_AT_ONCE), np.float32)
+        holds[owner[low:high], columns[low:high] - start] = 1
+        common += np.where(np.eye(len(sets), dtype=bool), 0, holds @ holds.T)
+    return common
+
+
+def _joined_components(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """For the members of a part of a group: components (a) that hang together with a smaller one (b)."""
+
+    def joined(members: pa.Table) -> pa.Table:
+        sets = [shingle_set(text.as_py()) for text in members["text"]]
+        components = members["component"].to_numpy()
+        common, sizes = common_counts(sets), np.array(list(map(len, sets)))
+        near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        root = components.copy()
+        while True:
+            lower = np.where(near, root, np.iinfo(np.int64).max).min(axis=1)
+            if (lower == root).all():
+                break
+            root = lower
+        moved = root != components
+        return pa.table([pa.array(components[moved]), pa.array(root[moved])], ["a", "b"])
+
+    return joined
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -194,18 +231,29 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     by_shingle = Window.partitionBy("shingle").orderBy(F.desc("usual"), "doc_id")
     groups = stored(sets.select("doc_id", "usual", F.explode(meeting).alias("shingle")).withColumn(
         "centre", F.first("doc_id").over(by_shingle)).where("doc_id <> centre").select(
-        "centre", "doc_id", "usual").distinct())
+        "centre", "doc_id").distinct())
 
     links = _verified(groups.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
                       .distinct(), sets, docs, percent)
-    for pivots in (PIVOTS, None):
-        components = connected_components(links).withColumnRenamed("id", "doc_id")
-        placed = groups.join(components, "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")).join(members.select("doc_id", "size"), "doc_id")
-        open_groups = placed.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-            "low < high").select("centre")
-        pairs = _across(placed.join(open_groups, "centre"), pivots, percent)
-        links = stored(links.unionByName(_verified(pairs, sets, docs, percent)))
-    components = connected_components(links).withColumnRenamed("id", "class_id")
-    return members.join(components, "class_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "class_id").alias("component_id"))
+    components = stored(connected_components(links).withColumnRenamed("id", "doc_id"))
+
+    # Sets of which one is too small for the other are not alike, so a member needs another component near its size.
+    reach = int(SCALE * log(100 / percent)) + 2
+    around = Window.partitionBy("centre").orderBy((SCALE * F.log("size")).cast("long")).rangeBetween(-reach, reach)
+    placed = groups.join(components, "doc_id", "left").join(members.select("doc_id", "size"), "doc_id").select(
+        "centre", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+    apart = stored(placed.withColumn("low", F.min("component").over(around)).withColumn(
+        "high", F.max("component").over(around)).where("low < high").select("centre", "doc_id", "component"))
+    parts = apart.groupBy("centre").agg(F.ceil(F.count("*") / PART_DOCUMENTS).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
+    paired = apart.join(parts, "centre").withColumn("part", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "centre", "doc_id", "component", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
+    joined = stored(paired.join(_texts_of(docs, apart), "doc_id").groupBy("centre", "one", "two").applyInArrow(
+        _joined_components(percent), "a long, b long"))
+
+    classes = members.join(components.withColumnRenamed("doc_id", "class_id"), "class_id", "left").withColumn(
+        "component", F.coalesce("component", "class_id"))
+    last = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("last"))
+    return classes.join(last, "component", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("last", "component").alias("component_id"))

@@ -3,7 +3,11 @@
 import random
 import re
 
-from shelfwise.llm.shingle_join import similar_documents
+import numpy as np
+import pytest
+
+from shelfwise.llm import shingle_join
+from shelfwise.llm.shingle_join import common_counts, similar_documents
 from shelfwise.llm.words import runs, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,7 +53,9 @@ def test_word_hashes_follow_words():
     assert word_hashes("AbÀ", lower=True) == word_hashes("abÀ")
 
 
-def test_components_equal_brute_force(spark, documents):
+@pytest.mark.parametrize("part", [7, 400])
+def test_components_equal_brute_force(spark, documents, monkeypatch, part):
+    monkeypatch.setattr(shingle_join, "PART_DOCUMENTS", part)
     rng = random.Random(9)
     vocabulary = [f"w{i}" for i in range(3000)]
     passage = " ".join(rng.choices(vocabulary, k=60))
@@ -68,5 +74,11 @@ def test_components_equal_brute_force(spark, documents):
     assert [got[i].component_id for i in range(len(texts))] == plain_components(texts)
 
 
+def test_common_counts_of_sets():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 9000, n)).astype(np.uint64) for n in (1, 1, 50, 6000, 6000, 8000)]
+    assert common_counts(sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+
+
 def test_empty_table(spark, documents):
     assert similar_documents(documents(["a"]).limit(0)).count() == 0
