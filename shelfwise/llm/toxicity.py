@@ -88,7 +88,7 @@ class ToxicityModel:
         def scored(texts: pa.Array) -> pa.Array:
             a, b = self.coefficients
             scores = []
-            for text in map(pa.Scalar.as_py, texts):
+            for text in (value.as_py() for value in texts):
                 x, y = evidence(text or "", self.lexicon)
                 scores.append(1 / (1 + math.exp(-max(-700.0, self.intercept + a * x + b * y))))
             return pa.array(scores, pa.float64())
@@ -100,7 +100,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and clean documents hold each term."""
     counts: dict[int, Counter[str]] = {0: Counter(), 1: Counter()}
     for batch in batches:
-        for text, toxic in zip(map(pa.Scalar.as_py, batch["text"]), batch["toxic"].to_pylist(), strict=True):
+        for text, toxic in zip((value.as_py() for value in batch["text"]), batch["toxic"].to_pylist(), strict=True):
             words = set(fold(text or "").split())
             counts[toxic].update({f" {word} " for word in words}
                                  | {f" {word[:n]}" for word in words for n in PREFIXES if n <= len(word)})
