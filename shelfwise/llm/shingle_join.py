@@ -13,12 +13,13 @@ when the sets' Jaccard similarity reaches ``percent``.
   its two documents in prefixes of that length before it is verified.
 * Pairs that pass are verified on their whole texts.
 
-Documents that meet in a shingle are first compared with the one among them that
-holds most common shingles.  That joins most groups of near copies.  Members of
-a group that are still in different components are then compared with each
-other inside tasks, a part of the group with another part at a time.  A task
-returns which components hang together, not pairs, so that what is passed on
-never grows with the square of a group.  No link between components is lost.
+Documents that meet in a shingle form a group around the one among them that
+holds most common shingles.  Tasks compare a part of a group at a time, always
+together with its centre, which joins most near copies.  Members of a group of
+several parts that are still in different components are then compared part by
+part.  A task returns which components hang together, not pairs, so that what
+is passed on never grows with the square of a group.  No link between
+components is lost.
 
 A text of fewer than five words is one shingle.  A null text or one without
 words has none and links with nothing.
@@ -26,7 +27,6 @@ words has none and links with nothing.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 from collections.abc import Callable, Iterator
 from math import log
@@ -34,7 +34,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.graph import connected_components
@@ -52,6 +52,7 @@ PART_DOCUMENTS = 400
 SHINGLES_AT_ONCE = 4096
 #: Steps in which the logarithm of a set's size is measured.
 SCALE = 1_000_000_000
+MEMBER = ["centre", "one", "two", "doc_id", "component"]
 #: Cells of the table that tells which documents' texts to fetch.
 CELLS = 1 << 19
 
@@ -60,12 +61,6 @@ def shingle_set(text: str | None) -> np.ndarray:
     return shingles(word_hashes(text, lower=True), WORDS)
 
 
-@functools.lru_cache(maxsize=16)
-def recent_set(text: str | None) -> np.ndarray:
-    """The same, kept for texts that many others are compared with."""
-    return shingle_set(text)
-
-
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several different documents of a stretch hold, with their number."""
 
@@ -114,7 +109,7 @@ def prefix(found: np.ndarray, values: np.ndarray, counts: np.ndarray, percent: i
     first = tolerance(len(found), percent) + 1
     candidates = np.maximum(seen[order[:first]], 1).mean()
     step = len(found) // 20
-    share = 1 + step * (1 + min(2, int(np.log10(candidates))))
+    share = min(1 + step * (1 + min(2, int(np.log10(candidates)))), len(found) - first + 1)
     return found[order[:first - 1 + share]], share, int(np.count_nonzero(seen))
 
 
@@ -140,21 +135,6 @@ def document_sets(docs: DataFrame, percent: int) -> DataFrame:
         described, "doc_id long, size long, digest binary, prefix array<long>, share int, usual int"))
 
 
-def _similar(percent: int) -> Column:
-    """Whether two texts' sets reach the similarity, exactly."""
-
-    @F.arrow_udf("boolean")
-    def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-        answers = []
-        for one, other in zip(ones, others, strict=True):
-            a, b = recent_set(one.as_py()), shingle_set(other.as_py())
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            answers.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pa.array(answers, pa.bool_())
-
-    return similar("text_a", "text_b")
-
-
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents with the ids in ``wanted``, and some more: those that share a cell with one of them.
 
@@ -165,22 +145,6 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         F.broadcast(wanted.select(cell).distinct()), "cell", "left_semi").drop("cell")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that link: first by what their prefixes share, then by their whole texts."""
-    side = lambda name: sets.select(*[F.col(c).alias(f"{c}_{name}" if c != "doc_id" else name)
-                                      for c in ("doc_id", "size", "share", "prefix")])
-    cut = lambda name: F.slice(f"prefix_{name}", F.lit(1), (F.size(f"prefix_{name}") - F.col(f"share_{name}")
-                                                           + F.least("share_a", "share_b")).cast("int"))
-    passed = stored(pairs.join(side("b"), "b").join(side("a"), "a").where(
-        (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        & (F.size(F.array_intersect(cut("a"), cut("b"))) >= F.least("share_a", "share_b"))
-    ).select("a", "b"))
-    texts = _texts_of(docs, passed.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    both = passed.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").join(
-        texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    return stored(both.where(_similar(percent)).select("a", "b"))
-
-
 def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two of several sets have in common."""
     values, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -198,15 +162,28 @@ def common_counts(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
+def _promising(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """The members whose prefix shares enough with that of one of another component and of about the same size."""
+
+    def found(members: pa.Table) -> pa.Table:
+        sizes, shares, components = (members[c].to_numpy() for c in ("size", "share", "component"))
+        common = common_counts([row.values.to_numpy().view(np.uint64) for row in members["prefix"]])
+        near = ((common >= np.minimum(shares[:, None], shares)) & (components[:, None] != components)
+                & (100 * np.minimum(sizes[:, None], sizes) >= percent * np.maximum(sizes[:, None], sizes)))
+        return members.select(MEMBER).filter(pa.array(near.any(axis=1)))
+
+    return found
+
+
 def _joined_components(percent: int) -> Callable[[pa.Table], pa.Table]:
-    """For the members of a part of a group: components (a) that hang together with a smaller one (b)."""
+    """Components (a) of members that hang together with a smaller one (b), by their whole texts."""
 
     def joined(members: pa.Table) -> pa.Table:
         sets = [shingle_set(text.as_py()) for text in members["text"]]
         components = members["component"].to_numpy()
         common, sizes = common_counts(sets), np.array(list(map(len, sets)))
         near = 100 * common >= percent * (sizes[:, None] + sizes - common)
-        root = components.copy()
+        root = components
         while True:
             lower = np.where(near, root, np.iinfo(np.int64).max).min(axis=1)
             if (lower == root).all():
@@ -218,6 +195,29 @@ def _joined_components(percent: int) -> Callable[[pa.Table], pa.Table]:
     return joined
 
 
+def _links(groups: DataFrame, sets: DataFrame, docs: DataFrame, percent: int, across: bool) -> DataFrame:
+    """Components (a, b) that hang together by members of a group (centre, doc_id, size, component).
+
+    Each part of a group is compared within itself and with the centre, or ``across``: with all other parts.
+    """
+    # Sets of which one is too small for the other are not alike, so a member needs another component near its size.
+    reach = int(SCALE * log(100 / percent)) + 2
+    around = Window.partitionBy("centre").orderBy((SCALE * F.log("size")).cast("long")).rangeBetween(-reach, reach)
+    apart = stored(groups.withColumn("low", F.min("component").over(around)).withColumn(
+        "high", F.max("component").over(around)).where("low < high").select("centre", "doc_id", "component"))
+    parts = apart.groupBy("centre").agg(F.ceil(F.count("*") / PART_DOCUMENTS).cast("int").alias("parts"))
+    own, every = F.pmod(F.xxhash64("doc_id"), "parts").cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    others = every if across else F.when(F.col("doc_id") == F.col("centre"), every).otherwise(F.array("part"))
+    one = F.least("part", "other") if across else F.col("other")
+    members = apart.join(parts, "centre").withColumn("part", own).withColumn("other", F.explode(others)).select(
+        "centre", one.alias("one"), F.greatest("part", "other").alias("two") if across else one.alias("two"),
+        "doc_id", "component")
+    promising = stored(members.join(sets.select("doc_id", "size", "share", "prefix"), "doc_id").groupBy(
+        *MEMBER[:3]).applyInArrow(_promising(percent), "centre long, one int, two int, doc_id long, component long"))
+    return stored(promising.join(_texts_of(docs, promising), "doc_id").groupBy(*MEMBER[:3]).applyInArrow(
+        _joined_components(percent), "a long, b long"))
+
+
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest id it is linked with over any steps."""
     docs = docs.select("doc_id", "text")
@@ -229,31 +229,20 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     meeting = F.slice("prefix", F.lit(1), (F.size("prefix") - F.col("share") + 1).cast("int"))
     by_shingle = Window.partitionBy("shingle").orderBy(F.desc("usual"), "doc_id")
-    groups = stored(sets.select("doc_id", "usual", F.explode(meeting).alias("shingle")).withColumn(
-        "centre", F.first("doc_id").over(by_shingle)).where("doc_id <> centre").select(
-        "centre", "doc_id").distinct())
-
-    links = _verified(groups.select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
-                      .distinct(), sets, docs, percent)
-    components = stored(connected_components(links).withColumnRenamed("id", "doc_id"))
-
-    # Sets of which one is too small for the other are not alike, so a member needs another component near its size.
-    reach = int(SCALE * log(100 / percent)) + 2
-    around = Window.partitionBy("centre").orderBy((SCALE * F.log("size")).cast("long")).rangeBetween(-reach, reach)
-    placed = groups.join(components, "doc_id", "left").join(members.select("doc_id", "size"), "doc_id").select(
+    met = sets.select("doc_id", "usual", F.explode(meeting).alias("shingle")).withColumn(
+        "centre", F.first("doc_id").over(by_shingle)).where("doc_id <> centre").select("centre", "doc_id").distinct()
+    groups = stored(met.unionByName(met.select("centre", F.col("centre").alias("doc_id")).distinct()).join(
+        members.select("doc_id", "size"), "doc_id"))
+
+    links = _links(groups.withColumn("component", F.col("doc_id")), sets, docs, percent, across=False)
+    components = stored(connected_components(links))
+    large = groups.groupBy("centre").count().where(F.col("count") > PART_DOCUMENTS).select("centre")
+    placed = groups.join(large, "centre").join(components, groups["doc_id"] == components["id"], "left").select(
         "centre", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
-    apart = stored(placed.withColumn("low", F.min("component").over(around)).withColumn(
-        "high", F.max("component").over(around)).where("low < high").select("centre", "doc_id", "component"))
-    parts = apart.groupBy("centre").agg(F.ceil(F.count("*") / PART_DOCUMENTS).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
-    paired = apart.join(parts, "centre").withColumn("part", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "centre", "doc_id", "component", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
-    joined = stored(paired.join(_texts_of(docs, apart), "doc_id").groupBy("centre", "one", "two").applyInArrow(
-        _joined_components(percent), "a long, b long"))
+    last = connected_components(_links(placed, sets, docs, percent, across=True))
 
-    classes = members.join(components.withColumnRenamed("doc_id", "class_id"), "class_id", "left").withColumn(
-        "component", F.coalesce("component", "class_id"))
-    last = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("last"))
-    return classes.join(last, "component", "left").select(
+    first = components.select(F.col("id").alias("class_id"), "component")
+    last = last.select(F.col("id").alias("component"), F.col("component").alias("last"))
+    return members.join(first, "class_id", "left").withColumn("component", F.coalesce("component", "class_id")).join(
+        last, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("last", "component").alias("component_id"))
