@@ -3,70 +3,121 @@
 A window is ``WINDOW`` consecutive words.  Every word covered by a window whose
 words also start earlier is removed; windows are judged on the texts as they are.
 
-Equal windows hold the same anchor: the run of ``BLOCK`` words with the smallest
-hash in them.  Only stretches around anchors that occur more than once are sent
-on, to the shard of their anchor, so equal windows meet in one shard.  There a
-compressed FM-index is built over the stretches, as blocks of ``BLOCK`` words; the
-windows are streamed against it by backward search, and of those that fall into
-the same interval all but the first are reported.
+The run of ``BLOCK`` words with the smallest hash in a window is its anchor, so
+equal windows have equal anchors.  Neighbouring windows with one anchor form a
+stretch, and only stretches whose anchor occurs more than once are looked at:
+
+1. Of stretches with the same words the first document keeps one.  They are told
+   apart by digests; their words are not sent.
+2. Stretches that differ but share an anchor may still share windows.  They meet
+   in the shard of their anchor, where a compressed FM-index is built over them,
+   as blocks of ``BLOCK`` words, and their windows are streamed against it by
+   backward search.
+3. An anchor with more than ``COMMON`` different stretches, such as one at the edge
+   of a passage that very many documents hold, would fill a shard.  Each of its
+   windows is a stretch of its own, so that the first step settles them.
 
 Documents keep their words in order with one space between them.  A null or
 short text and a document without an id lose nothing.  Rows repeated with the
-same id and text are one document and do not remove each other.
+same id and text are one document and do not remove each other; if rows with one
+id differ in text, what the index finds in one of them is cut from all.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.fm_index import FMIndex
 from shelfwise.llm.storage import stored
-from shelfwise.llm.words import runs, word_hashes
+from shelfwise.llm.words import mix, runs, word_hashes
 
 WINDOW = 20
 BLOCK = 5
-#: Bits of the table that tells which anchors may occur more than once.
-BITS = 1 << 26
+#: Runs in a window, a power of two.
+RUNS = WINDOW - BLOCK + 1
+COMMON = 1_000
 SHARD_STRETCHES = 40_000
+#: Bits of a table of anchors.  In a full table more anchors seem marked, which costs time but changes no result.
+BITS = 1 << 26
+_SCALE = np.uint64(0x9FB21C651E98DF25)
+
+
+def marked(anchors: DataFrame, above: int) -> np.ndarray:
+    """A table of ``BITS`` bits in which those of anchors with more than ``above`` ``times`` in all are set."""
+    bit = F.expr("shiftleft(1L, cast(anchor & 63 as int))")
+    # At most BITS / 64 rows.
+    rows = anchors.groupBy("anchor").agg(F.sum("times").alias("times")).where(F.col("times") > above).groupBy(
+        F.shiftright(F.col("anchor").bitwiseAND(BITS - 1), 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    table = np.zeros(BITS // 64, np.uint64)
+    table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return table
 
 
-def anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Anchor of each stretch of windows that share one, and the first window of each stretch; the end is added."""
-    if len(words) < WINDOW:
-        return np.zeros(0, np.uint64), np.zeros(1, np.int64)
-    found = runs(words, BLOCK)
-    places = np.lib.stride_tricks.sliding_window_view(found, WINDOW - BLOCK + 1).argmin(axis=1)
-    places += np.arange(len(places))
-    starts = np.flatnonzero(np.diff(places, prepend=-1))
-    return found[places[starts]], np.append(starts, len(places))
+def is_marked(table: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    cell = anchors & np.uint64(BITS - 1)
+    return (table[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
+
+
+@dataclass(frozen=True)
+class Stretches:
+    """Stretches of a text: their anchors, digests, first words and the ends of their last."""
+
+    words: np.ndarray
+    anchors: np.ndarray
+    digests: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, text: str | None, common: np.ndarray | None = None) -> Stretches:
+        """All stretches of a text, those at ``common`` anchors cut into single windows."""
+        words = word_hashes(text)
+        count = len(words) - WINDOW + 1
+        if count < 1:
+            none = np.zeros(0, np.uint64)
+            return cls(words, none, none, none.astype(np.int64), none.astype(np.int64))
+        blocks = runs(words, BLOCK)
+        windows = np.zeros(count, np.uint64)
+        for at in range(0, WINDOW, BLOCK):
+            windows = windows * _SCALE + blocks[at:at + count]
+        least, size = blocks, 1
+        while size < RUNS:
+            least, size = np.minimum(least[:-size], least[size:]), 2 * size
+        starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+        # The first and the last of RUNS windows cover all words between them, so they tell stretches apart.
+        most = np.full(len(starts), RUNS)
+        if common is not None:
+            most[is_marked(common, least[starts])] = 1
+        pieces = -(-np.diff(starts, append=count) // most)
+        if pieces.max() > 1:
+            most = np.repeat(most, pieces)
+            starts = np.repeat(starts, pieces) + most * (np.arange(len(most)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        ends = np.append(starts[1:], count)
+        kind = (RUNS * (ends - starts) + most).astype(np.uint64)
+        return cls(words, least[starts], mix((windows[starts] * _SCALE + windows[ends - 1]) * _SCALE + kind), starts,
+                   ends + WINDOW - 1)
+
+    def firsts(self, kept: list[int] | None) -> np.ndarray:
+        """Whether each stretch is the first with its words, given the digests that the document keeps."""
+        found = np.zeros(len(self.digests), bool)
+        found[np.unique(self.digests, return_index=True)[1]] = True
+        return found & np.isin(self.digests, np.array(kept or [], np.int64).view(np.uint64))
 
 
 def _anchor_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [anchors(word_hashes(text))[0] for text in batch["text"].to_pylist()]
+        found = [Stretches.of(text.as_py()).anchors for text in batch["text"]]
         values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["anchor", "times"])
 
 
-def repeated_anchors(docs: DataFrame) -> np.ndarray:
-    """A table of ``BITS`` bits in which those of all repeated anchors are set."""
-    bit = F.col("anchor").bitwiseAND(BITS - 1)
-    # At most BITS / 64 rows.
-    rows = docs.select("text").mapInArrow(_anchor_counts, "anchor long, times long").groupBy("anchor").agg(
-        F.sum("times").alias("times")).where("times > 1").select(
-        F.shiftright(bit, 6).alias("at"), F.expr(f"shiftleft(1L, cast((anchor & {BITS - 1}) & 63 as int))").alias("bit")
-    ).groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
-    table = np.zeros(BITS // 64, np.uint64)
-    table[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-    return table
-
-
 def repeated_windows(ids: np.ndarray, starts: np.ndarray, stretches: list[np.ndarray]) -> Iterator[tuple[int, int, int]]:
     """Of the windows of all stretches, those whose words start earlier: document, first word, end of the last."""
     order = np.lexsort((starts, ids))
@@ -91,80 +142,82 @@ def repeated_windows(ids: np.ndarray, starts: np.ndarray, stretches: list[np.nda
 
 
 def _search_shard(shard: pa.Table) -> pa.Table:
-    """Search a shard's stretches; those with the same words as an earlier one are gone as a whole and not indexed."""
-    ids, starts, words = (shard["doc_id"].to_numpy(), shard["start"].to_numpy(), shard["words"].to_pylist())
-    first: dict[bytes, int] = {}
-    found = []
-    for i in np.lexsort((starts, ids)):
-        earlier = first.setdefault(words[i], i)
-        if (ids[earlier], starts[earlier]) != (ids[i], starts[i]):  # a repeated row is no other place
-            found.append((int(ids[i]), int(starts[i]), int(starts[i]) + len(words[i]) // 8))
-    rows = np.array(list(first.values()))
-    found += repeated_windows(ids[rows], starts[rows], [np.frombuffer(w, np.uint64) for w in first])
+    """Search a shard's stretches; those of repeated rows count once."""
+    rows = {words: i for i, words in enumerate(shard["words"].to_pylist())}
+    ids, starts = (shard[c].to_numpy()[list(rows.values())] for c in ("doc_id", "start"))
+    found = list(repeated_windows(ids, starts, [np.frombuffer(w, np.uint64) for w in rows]))
     columns = zip(*found, strict=True) if found else ([], [], [])
     return pa.table([pa.array(c, pa.int64()) for c in columns], ["doc_id", "from", "to"])
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Ranges of words (doc_id, from, to) covered by windows that start earlier; ranges may overlap."""
-    table = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs))
-
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, n_words, n_removed and the text that is kept."""
+    share = docs.sparkSession.sparkContext.broadcast
+    docs = docs.select("doc_id", "text")
+    repeated = share(marked(docs.select("text").mapInArrow(_anchor_counts, "anchor long, times long"), 1))
+
+    def first_documents(common=None) -> DataFrame:
+        """The first document with each repeated stretch; with ``common``, only for windows at those anchors."""
+
+        def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = [np.zeros((3, 0), np.int64)]
+                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                    found = Stretches.of(text.as_py(), common and common.value)
+                    here = is_marked((common or repeated).value, found.anchors)
+                    numbers = np.stack([found.anchors[here], found.digests[here]]).view(np.int64)
+                    rows.append(np.vstack([numbers, np.full(numbers.shape[1], doc_id.as_py(), np.int64)]))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows, axis=1)],
+                                                 ["anchor", "digest", "doc_id"])
+
+        return stored(docs.where("doc_id is not null").mapInArrow(digests, "anchor long, digest long, doc_id long").groupBy(
+            "anchor", "digest").agg(F.min("doc_id").alias("doc_id")))
+
+    firsts = first_documents()
+    different = firsts.select("anchor", F.lit(1).alias("times"))
+    shared, common = share(marked(different, 1)), share(marked(different, COMMON))
+    kept = firsts.unionByName(first_documents(common)).groupBy("doc_id").agg(F.collect_list("digest").alias("digests"))
+    docs = docs.join(kept, "doc_id", "left")
+
+    def unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                words = word_hashes(text)
-                found, starts = anchors(words)
-                cell = found & np.uint64(BITS - 1)
-                seen = (table.value[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1)
-                for i in np.flatnonzero(seen):
-                    stretch = words[starts[i]:starts[i + 1] + WINDOW - 1].tobytes()
-                    rows.append((int(found[i].view(np.int64)), doc_id, int(starts[i]), stretch,
-                                 hashlib.blake2b(stretch, digest_size=16).digest()))
-            columns = zip(*rows, strict=True) if rows else ([], [], [], [], [])
+            for doc_id, text, digests in zip(batch["doc_id"], batch["text"], batch["digests"], strict=True):
+                if digests.is_valid:
+                    found = Stretches.of(text.as_py(), common.value)
+                    asked = is_marked(shared.value, found.anchors) & ~is_marked(common.value, found.anchors)
+                    for i in np.flatnonzero(asked & found.firsts(digests.as_py())):
+                        rows.append((int(found.anchors[i].view(np.int64)), doc_id.as_py(), int(found.starts[i]),
+                                     found.words[found.starts[i]:found.ends[i]].tobytes()))
+            columns = zip(*rows, strict=True) if rows else ([], [], [], [])
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             ["anchor", "doc_id", "start", "words", "digest"])
-
-    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    stretches = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        around, "anchor long, doc_id long, start long, words binary, digest binary"))
-    # A stretch with the same words as an earlier one is gone as a whole.  Each task passes on one row for equal
-    # stretches, and the join's key is a place in a document, so a passage of very many documents is no hot key.
-    place = ["doc_id", "start"]
-    firsts = stored(stretches.groupBy("digest").agg(F.min(F.struct(*place)).alias("place")).select("place.*"))
-    copies = stretches.select(*place, (F.col("start") + F.length("words") / 8).cast("long").alias("to")).join(
-        firsts, place, "left_anti").withColumnRenamed("start", "from")
-    shards = -(-firsts.count() // SHARD_STRETCHES) or 1
-    searched = stretches.drop("digest").join(firsts, place, "left_semi").groupBy(
-        F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(_search_shard, "doc_id long, from long, to long")
-    return copies.unionByName(searched)
-
-
-def without_ranges(text: Column | str, ranges: Column | str) -> Column:
-    """The text's words without those in ``ranges``, with the number of words before and of those removed."""
+                                             ["anchor", "doc_id", "start", "words"])
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept:string>")
-    def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    def cut(ids: pa.Array, texts: pa.Array, kept: pa.Array, passages: pa.Array) -> pa.Array:
         rows = []
-        for text, gone in zip(texts.to_pylist(), passages.to_pylist(), strict=True):
-            words = (text or "").encode().split()
-            left, at = [], 0
-            for passage in sorted(gone or [], key=lambda p: p["from"]):
-                left += words[at:passage["from"]]
-                at = max(at, passage["to"])
-            left += words[at:]
+        for doc_id, text, digests, gone in zip(ids, texts, kept, passages, strict=True):
+            words = (text.as_py() or "").encode().split()
+            change = np.zeros(len(words) + 1, np.int64)
+            if doc_id.is_valid:
+                found = Stretches.of(text.as_py(), common.value)
+                copies = is_marked(repeated.value, found.anchors) & ~found.firsts(digests.as_py())
+                np.add.at(change, found.starts[copies], 1)
+                np.add.at(change, found.ends[copies], -1)
+            for passage in gone.as_py() or []:
+                change[min(passage["from"], len(words))] += 1
+                change[min(passage["to"], len(words))] -= 1
+            left = list(compress(words, np.cumsum(change[:-1]) == 0))
             rows.append((len(words), len(words) - len(left), b" ".join(left).decode()))
         columns = zip(*rows, strict=True) if rows else ([], [], [])
         return pa.StructArray.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True)],
             ["n_words", "n_removed", "kept"])
 
-    return cut(text, ranges)
-
-
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_words, n_removed and the text that is kept."""
-    docs = docs.select("doc_id", "text")
-    gone = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("gone"))
-    return docs.join(gone, "doc_id", "left").select("doc_id", without_ranges("text", "gone").alias("cut")).select(
+    shards = firsts.count() // SHARD_STRETCHES + 1
+    gone = docs.mapInArrow(unsettled, "anchor long, doc_id long, start long, words binary").groupBy(
+        F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
+        _search_shard, "doc_id long, from long, to long").groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("gone"))
+    return docs.join(gone, "doc_id", "left").select("doc_id", cut("doc_id", "text", "digests", "gone").alias("cut")).select(
         "doc_id", "cut.*")

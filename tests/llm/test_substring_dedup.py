@@ -36,9 +36,11 @@ def test_backward_search():
             assert size == times if times > 1 else size <= 1
 
 
-@pytest.mark.parametrize("shard", [40_000, 30])
-def test_equals_brute_force(spark, documents, monkeypatch, shard):
+@pytest.mark.parametrize(("shard", "common"), [(40_000, 1_000), (30, 1_000), (30, 3), (40_000, 0)])
+def test_equals_brute_force(spark, documents, monkeypatch, shard, common):
+    """With any number of shards, and with none, some or all anchors taken for very common ones."""
     monkeypatch.setattr(substring_dedup, "SHARD_STRETCHES", shard)
+    monkeypatch.setattr(substring_dedup, "COMMON", common)
     rng = random.Random(4)
     vocabulary = [f"w{i}" for i in range(500)] + ["É", "\x1c", "a b"]
     passages = [" ".join(rng.choices(vocabulary, k=rng.choice([15, 19, 20, 21, 40, 90]))) for _ in range(12)]
