@@ -7,15 +7,15 @@ The run of ``BLOCK`` words with the smallest hash in a window is its anchor, so
 equal windows have equal anchors.  Neighbouring windows with one anchor form a
 stretch, and only stretches whose anchor occurs more than once are looked at:
 
-1. Of stretches with the same words the first document keeps one.  They are told
-   apart by digests; their words are not sent.
+1. Of stretches with the same words only the first stays.  They are told apart by
+   digests; their words are not sent.
 2. Stretches that differ but share an anchor may still share windows.  They meet
    in the shard of their anchor, where a compressed FM-index is built over them,
    as blocks of ``BLOCK`` words, and their windows are streamed against it by
    backward search.
 3. An anchor with more than ``COMMON`` different stretches, such as one at the edge
-   of a passage that very many documents hold, would fill a shard.  Each of its
-   windows is a stretch of its own, so that the first step settles them.
+   of a passage that very many documents hold, would fill a shard.  Its windows
+   are told apart by digests, too.
 
 Documents keep their words in order with one space between them.  A null or
 short text and a document without an id lose nothing.  Rows repeated with the
@@ -26,12 +26,10 @@ id differ in text, what the index finds in one of them is cut from all.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.fm_index import FMIndex
@@ -65,55 +63,32 @@ def is_marked(table: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return (table[cell >> np.uint64(6)] >> (cell & np.uint64(63))) & np.uint64(1) == 1
 
 
-@dataclass(frozen=True)
-class Stretches:
-    """Stretches of a text: their anchors, digests, first words and the ends of their last."""
-
-    words: np.ndarray
-    anchors: np.ndarray
-    digests: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-
-    @classmethod
-    def of(cls, text: str | None, common: np.ndarray | None = None) -> Stretches:
-        """All stretches of a text, those at ``common`` anchors cut into single windows."""
-        words = word_hashes(text)
-        count = len(words) - WINDOW + 1
-        if count < 1:
-            none = np.zeros(0, np.uint64)
-            return cls(words, none, none, none.astype(np.int64), none.astype(np.int64))
-        blocks = runs(words, BLOCK)
-        windows = np.zeros(count, np.uint64)
+def stretches(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors, digests, first words and ends of all stretches of a text."""
+    count = len(words) - WINDOW + 1
+    if count < 1:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    blocks = runs(words, BLOCK)
+    least, size = blocks, 1
+    while size < RUNS:
+        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    pieces = -(-np.diff(starts, append=count) // RUNS)
+    if pieces.max() > 1:  # a text that repeats itself
+        within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        starts = np.repeat(starts, pieces) + RUNS * within
+    ends = np.append(starts[1:], count) + WINDOW - 1
+    # The first and the last of at most RUNS windows hold all words between them.
+    digests = (ends - starts).astype(np.uint64)
+    for first in (starts, ends - WINDOW):
         for at in range(0, WINDOW, BLOCK):
-            windows = windows * _SCALE + blocks[at:at + count]
-        least, size = blocks, 1
-        while size < RUNS:
-            least, size = np.minimum(least[:-size], least[size:]), 2 * size
-        starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
-        # The first and the last of RUNS windows cover all words between them, so they tell stretches apart.
-        most = np.full(len(starts), RUNS)
-        if common is not None:
-            most[is_marked(common, least[starts])] = 1
-        pieces = -(-np.diff(starts, append=count) // most)
-        if pieces.max() > 1:
-            most = np.repeat(most, pieces)
-            starts = np.repeat(starts, pieces) + most * (np.arange(len(most)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-        ends = np.append(starts[1:], count)
-        kind = (RUNS * (ends - starts) + most).astype(np.uint64)
-        return cls(words, least[starts], mix((windows[starts] * _SCALE + windows[ends - 1]) * _SCALE + kind), starts,
-                   ends + WINDOW - 1)
-
-    def firsts(self, kept: list[int] | None) -> np.ndarray:
-        """Whether each stretch is the first with its words, given the digests that the document keeps."""
-        found = np.zeros(len(self.digests), bool)
-        found[np.unique(self.digests, return_index=True)[1]] = True
-        return found & np.isin(self.digests, np.array(kept or [], np.int64).view(np.uint64))
+            digests = digests * _SCALE + blocks[first + at]
+    return least[starts], mix(digests), starts, ends
 
 
 def _anchor_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [Stretches.of(text.as_py()).anchors for text in batch["text"]]
+        found = [stretches(word_hashes(text.as_py()))[0] for text in batch["text"]]
         values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["anchor", "times"])
 
@@ -144,80 +119,113 @@ def repeated_windows(ids: np.ndarray, starts: np.ndarray, stretches: list[np.nda
 def _search_shard(shard: pa.Table) -> pa.Table:
     """Search a shard's stretches; those of repeated rows count once."""
     rows = {words: i for i, words in enumerate(shard["words"].to_pylist())}
-    ids, starts = (shard[c].to_numpy()[list(rows.values())] for c in ("doc_id", "start"))
-    found = list(repeated_windows(ids, starts, [np.frombuffer(w, np.uint64) for w in rows]))
+    ids, starts = (shard[c].to_numpy()[list(rows.values())] for c in ("doc_id", "from"))
+    found = list(repeated_windows(ids, starts, [word_hashes(words) for words in rows]))
     columns = zip(*found, strict=True) if found else ([], [], [])
     return pa.table([pa.array(c, pa.int64()) for c in columns], ["doc_id", "from", "to"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_words, n_removed and the text that is kept."""
-    share = docs.sparkSession.sparkContext.broadcast
-    docs = docs.select("doc_id", "text")
-    repeated = share(marked(docs.select("text").mapInArrow(_anchor_counts, "anchor long, times long"), 1))
+def _asked_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of the stretches that are asked for in each text."""
+    for batch in batches:
+        rows = []
+        for doc_id, text, asked in zip(batch["doc_id"], batch["text"], batch["asked"], strict=True):
+            if asked.is_valid:
+                words = (text.as_py() or "").encode().split()
+                for a in asked.as_py():
+                    if a["to"] <= len(words):  # else it is of another text with the same id
+                        rows.append((a["anchor"], a["common"], doc_id.as_py(), a["from"], b" ".join(words[a["from"]:a["to"]]).decode()))
+        columns = zip(*rows, strict=True) if rows else ([], [], [], [], [])
+        types = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.string())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                         ["anchor", "common", "doc_id", "from", "words"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All windows of stretches, each as a stretch of its own."""
+    for batch in batches:
+        found = [runs(word_hashes(words.as_py()), WINDOW) for words in batch["words"]]
+        counts = np.array([len(f) for f in found], np.int64)
+        anchors, ids, starts = (np.repeat(batch[c].to_numpy(), counts) for c in ("anchor", "doc_id", "from"))
+        starts = starts + np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
+        digests = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchors, digests, ids, starts, starts + WINDOW)],
+                                         ["anchor", "digest", "doc_id", "from", "to"])
+
+
+PLACES_TYPE = "anchor long, digest long, doc_id long, from long, to long"
+
+
+def first_places(places: DataFrame) -> DataFrame:
+    """The first of all places with the same words."""
+    return places.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "from", "to")).alias("place")).select("anchor", "place.*")
+
 
-    def first_documents(common=None) -> DataFrame:
-        """The first document with each repeated stretch; with ``common``, only for windows at those anchors."""
+def later_places(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """All other places.  The join's key is a place, so a passage of very many documents is no hot key."""
+    return places.join(firsts, ["doc_id", "from"], "left_anti").select("doc_id", "from", "to")
 
-        def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = [np.zeros((3, 0), np.int64)]
-                for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                    found = Stretches.of(text.as_py(), common and common.value)
-                    here = is_marked((common or repeated).value, found.anchors)
-                    numbers = np.stack([found.anchors[here], found.digests[here]]).view(np.int64)
-                    rows.append(np.vstack([numbers, np.full(numbers.shape[1], doc_id.as_py(), np.int64)]))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows, axis=1)],
-                                                 ["anchor", "digest", "doc_id"])
 
-        return stored(docs.where("doc_id is not null").mapInArrow(digests, "anchor long, digest long, doc_id long").groupBy(
-            "anchor", "digest").agg(F.min("doc_id").alias("doc_id")))
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Ranges of words (doc_id, from, to) covered by windows that start earlier; ranges may overlap."""
+    share = docs.sparkSession.sparkContext.broadcast
+    repeated = share(marked(docs.select("text").mapInArrow(_anchor_counts, "anchor long, times long"), 1))
 
-    firsts = first_documents()
+    def repeated_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.zeros((5, 0), np.int64)]
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                if doc_id.is_valid:
+                    anchors, digests, starts, ends = stretches(word_hashes(text.as_py()))
+                    here = is_marked(repeated.value, anchors)
+                    rows.append(np.stack([anchors.view(np.int64), digests.view(np.int64), np.full(len(here), doc_id.as_py()),
+                                          starts, ends])[:, here])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows, axis=1)],
+                                             ["anchor", "digest", "doc_id", "from", "to"])
+
+    places = stored(docs.mapInArrow(repeated_stretches, PLACES_TYPE))
+    firsts = stored(first_places(places))
     different = firsts.select("anchor", F.lit(1).alias("times"))
     shared, common = share(marked(different, 1)), share(marked(different, COMMON))
-    kept = firsts.unionByName(first_documents(common)).groupBy("doc_id").agg(F.collect_list("digest").alias("digests"))
-    docs = docs.join(kept, "doc_id", "left")
+    marks = lambda table: F.arrow_udf(lambda anchors: pa.array(is_marked(table.value, anchors.to_numpy().view(np.uint64))), "boolean")
 
-    def unsettled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, digests in zip(batch["doc_id"], batch["text"], batch["digests"], strict=True):
-                if digests.is_valid:
-                    found = Stretches.of(text.as_py(), common.value)
-                    asked = is_marked(shared.value, found.anchors) & ~is_marked(common.value, found.anchors)
-                    for i in np.flatnonzero(asked & found.firsts(digests.as_py())):
-                        rows.append((int(found.anchors[i].view(np.int64)), doc_id.as_py(), int(found.starts[i]),
-                                     found.words[found.starts[i]:found.ends[i]].tobytes()))
-            columns = zip(*rows, strict=True) if rows else ([], [], [], [])
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                             ["anchor", "doc_id", "start", "words"])
+    asked = firsts.where(marks(shared)("anchor")).withColumn("common", marks(common)("anchor")).groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "common", "from", "to")).alias("asked"))
+    # A left join, so that the texts are exchanged as they are when ranges are cut out, and only once for both.
+    words = docs.join(asked, "doc_id", "left").mapInArrow(
+        _asked_words, "anchor long, common boolean, doc_id long, from long, words string")
+    shards = firsts.count() // SHARD_STRETCHES + 1
+    searched = words.where("not common").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
+        _search_shard, "doc_id long, from long, to long")
+    windows = words.where("common").mapInArrow(_windows, PLACES_TYPE)
+    return later_places(places, firsts).unionByName(searched).unionByName(later_places(windows, first_places(windows)))
+
+
+def without_ranges(text: Column | str, ranges: Column | str) -> Column:
+    """The text's words without those in ``ranges``, with the number of words before and of those removed."""
 
     @F.arrow_udf("struct<n_words:long,n_removed:long,kept:string>")
-    def cut(ids: pa.Array, texts: pa.Array, kept: pa.Array, passages: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
         rows = []
-        for doc_id, text, digests, gone in zip(ids, texts, kept, passages, strict=True):
-            words = (text.as_py() or "").encode().split()
-            change = np.zeros(len(words) + 1, np.int64)
-            if doc_id.is_valid:
-                found = Stretches.of(text.as_py(), common.value)
-                copies = is_marked(repeated.value, found.anchors) & ~found.firsts(digests.as_py())
-                np.add.at(change, found.starts[copies], 1)
-                np.add.at(change, found.ends[copies], -1)
-            for passage in gone.as_py() or []:
-                change[min(passage["from"], len(words))] += 1
-                change[min(passage["to"], len(words))] -= 1
-            left = list(compress(words, np.cumsum(change[:-1]) == 0))
+        for text, gone in zip(texts.to_pylist(), passages.to_pylist(), strict=True):
+            words = (text or "").encode().split()
+            left, at = [], 0
+            for passage in sorted(gone or [], key=lambda p: p["from"]):
+                left += words[at:passage["from"]]
+                at = max(at, passage["to"])
+            left += words[at:]
             rows.append((len(words), len(words) - len(left), b" ".join(left).decode()))
         columns = zip(*rows, strict=True) if rows else ([], [], [])
         return pa.StructArray.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True)],
             ["n_words", "n_removed", "kept"])
 
-    shards = firsts.count() // SHARD_STRETCHES + 1
-    gone = docs.mapInArrow(unsettled, "anchor long, doc_id long, start long, words binary").groupBy(
-        F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
-        _search_shard, "doc_id long, from long, to long").groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("gone"))
-    return docs.join(gone, "doc_id", "left").select("doc_id", cut("doc_id", "text", "digests", "gone").alias("cut")).select(
+    return cut(text, ranges)
+
+
+def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+    """Per document: doc_id, n_words, n_removed and the text that is kept."""
+    docs = docs.select("doc_id", "text")
+    gone = repeated_passages(docs).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("gone"))
+    return docs.join(gone, "doc_id", "left").select("doc_id", without_ranges("text", "gone").alias("cut")).select(
         "doc_id", "cut.*")
