@@ -134,11 +134,11 @@ def _asked_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words = (text.as_py() or "").encode().split()
                 for a in asked.as_py():
                     if a["to"] <= len(words):  # else it is of another text with the same id
-                        rows.append((a["anchor"], a["common"], doc_id.as_py(), a["from"], b" ".join(words[a["from"]:a["to"]]).decode()))
-        columns = zip(*rows, strict=True) if rows else ([], [], [], [], [])
-        types = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.string())
+                        rows.append((a["anchor"], doc_id.as_py(), a["from"], b" ".join(words[a["from"]:a["to"]]).decode()))
+        columns = zip(*rows, strict=True) if rows else ([], [], [], [])
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.string())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                         ["anchor", "common", "doc_id", "from", "words"])
+                                         ["anchor", "doc_id", "from", "words"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,15 +189,17 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     shared, common = share(marked(different, 1)), share(marked(different, COMMON))
     marks = lambda table: F.arrow_udf(lambda anchors: pa.array(is_marked(table.value, anchors.to_numpy().view(np.uint64))), "boolean")
 
-    asked = firsts.where(marks(shared)("anchor")).withColumn("common", marks(common)("anchor")).groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "common", "from", "to")).alias("asked"))
-    # A left join, so that the texts are exchanged as they are when ranges are cut out, and only once for both.
-    words = docs.join(asked, "doc_id", "left").mapInArrow(
-        _asked_words, "anchor long, common boolean, doc_id long, from long, words string")
+    asked = firsts.where(marks(shared)("anchor")).withColumn("common", marks(common)("anchor"))
+
+    def words(which: str) -> DataFrame:
+        """Stretches with their words.  All texts stay in the join, so that this and the final join exchange them once."""
+        found = asked.where(which).groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "from", "to")).alias("asked"))
+        return docs.join(found, "doc_id", "left").mapInArrow(_asked_words, "anchor long, doc_id long, from long, words string")
+
     shards = firsts.count() // SHARD_STRETCHES + 1
-    searched = words.where("not common").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
+    searched = words("not common").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
         _search_shard, "doc_id long, from long, to long")
-    windows = words.where("common").mapInArrow(_windows, PLACES_TYPE)
+    windows = words("common").mapInArrow(_windows, PLACES_TYPE)
     return later_places(places, firsts).unionByName(searched).unionByName(later_places(windows, first_places(windows)))
 
 
