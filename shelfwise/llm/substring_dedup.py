@@ -5,7 +5,8 @@ words also start earlier is removed; windows are judged on the texts as they are
 
 The run of ``BLOCK`` words with the smallest hash in a window is its anchor, so
 equal windows have equal anchors.  Neighbouring windows with one anchor form a
-stretch, and only stretches whose anchor occurs more than once are looked at:
+stretch, in which no window occurs twice, and only stretches whose anchor occurs
+more than once are looked at:
 
 1. Of stretches with the same words only the first stays.  They are told apart by
    digests; their words are not sent.
@@ -72,17 +73,21 @@ def stretches(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     least, size = blocks, 1
     while size < RUNS:
         least, size = np.minimum(least[:-size], least[size:]), 2 * size
-    starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    windows = np.zeros(count, np.uint64)
+    for at in range(0, WINDOW, BLOCK):
+        windows = windows * _SCALE + blocks[at:at + count]
+    new = np.concatenate([[True], least[1:] != least[:-1]])
+    if (~new[1:] & (blocks[:count - 1] == least[:-1])).any():  # an anchor left behind is met again, perhaps in an equal window
+        for back in range(1, min(RUNS, count)):
+            new[back:] |= windows[back:] == windows[:-back]
+    starts = np.flatnonzero(new)
     pieces = -(-np.diff(starts, append=count) // RUNS)
     if pieces.max() > 1:  # a text that repeats itself
         within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         starts = np.repeat(starts, pieces) + RUNS * within
     ends = np.append(starts[1:], count) + WINDOW - 1
     # The first and the last of at most RUNS windows hold all words between them.
-    digests = (ends - starts).astype(np.uint64)
-    for first in (starts, ends - WINDOW):
-        for at in range(0, WINDOW, BLOCK):
-            digests = digests * _SCALE + blocks[first + at]
+    digests = (mix(windows[starts]) + (ends - starts).astype(np.uint64)) * _SCALE + windows[ends - WINDOW]
     return least[starts], mix(digests), starts, ends
 
 

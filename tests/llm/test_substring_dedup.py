@@ -53,5 +53,15 @@ def test_equals_brute_force(spark, documents, monkeypatch, shard, common):
     assert [got[i] for i in range(len(texts))] == plain(texts)
 
 
+@pytest.mark.parametrize("common", [1_000, 0])
+def test_texts_that_repeat_only_themselves(spark, documents, monkeypatch, common):
+    """Cycles of all lengths, repeated a little or often: even within one stretch, later windows go."""
+    monkeypatch.setattr(substring_dedup, "COMMON", common)
+    texts = [" ".join(f"c{cycle}n{words}w{i % cycle}" for i in range(words))
+             for cycle in range(1, 24) for words in (20, 21, 25, 36, 52, 90)]
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeated_passages(documents(texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == plain(texts)
+
+
 def test_empty_table(spark, documents):
     assert remove_repeated_passages(documents(["a"]).limit(0)).count() == 0
