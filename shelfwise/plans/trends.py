@@ -150,11 +150,18 @@ FROM d a
 def region_category_rollup(tables: Tables) -> DataFrame:
     """Revenue by (region, category), per region and overall, each with its own receipts."""
     lines = sales_lines(tables, require_date=False)
-    rolled = lines.rollup("region", "category_name").agg(
+    # One row per receipt, region and category; one of them stands for the receipt in its region, and one in all.
+    parts = lines.groupBy("transactionid", "region", "category_name").agg(
+        F.sum("subtotal").alias("subtotal"), F.sum("quantity").alias("quantity"))
+    in_receipt = Window.partitionBy("transactionid").orderBy("region", "category_name")
+    marked = parts.withColumn("first", F.row_number().over(in_receipt) == 1).withColumn(
+        "first_in_region", F.col("first") | ~F.col("region").eqNullSafe(F.lag("region").over(in_receipt)))
+    rolled = marked.rollup("region", "category_name").agg(
         F.grouping_id().alias("_gid"),
         F.sum("subtotal").cast(SUM_TYPE).alias("revenue"),
         F.sum("quantity").cast("long").alias("units"),
-        F.count_distinct("transactionid").alias("receipts"),
+        F.when(F.grouping_id() == 0, F.count("*")).when(F.grouping_id() == 1, F.count_if("first_in_region"))
+        .otherwise(F.count_if("first")).alias("receipts"),
     )
     level = (F.when(F.col("_gid") == 0, F.lit("region_category"))
              .when(F.col("_gid") == 1, F.lit("region")).otherwise(F.lit("all")))
