@@ -150,19 +150,25 @@ def sales_lines(tables: Tables, filters: Filters = NO_FILTERS, with_warehouse: b
     ``require_date`` drops headers without a date, as any date range does.
     The product join salts hot products (the best seller alone holds about
     a tenth of all lines) unless ``spread_hot_products`` is False.
+
+    Lines meet their products first and their headers last.  They then lie
+    together by receipt, so distinct receipts are counted where the lines are.
+    Category attributes are added after that if they can be broadcast, so that
+    each line carries only an id through the exchanges.
     """
     lines = tables.salestransactionitem
-    products = product_categories(tables, filters)
+    categories = category_attributes(tables, filters)
+    add_last = _is_small(tables, "category")
+    products = tables.product.select("productid", F.col("name").alias("product_name"), "categoryid", "product_details").join(
+        categories.select("categoryid") if add_last else categories, "categoryid", "left_semi" if add_last else "inner")
     hot = hot_keys(lines, "productid") if spread_hot_products else None
+    sold = salted_join(lines, products, "productid", "inner", hot, spread_by=["transactionid", "quantity", "subtotal"])
     if with_warehouse:
-        headers = headers_with_warehouse(tables, filters, strict_dates=require_date)
-        joined = lines.join(headers, "transactionid", "inner")
+        joined = sold.join(headers_with_warehouse(tables, filters, strict_dates=require_date), "transactionid", "inner")
     else:
-        # Headers are unique on transactionid, so an inner join only tests existence.
-        joined = lines.join(tables.salestransaction.select("transactionid"), "transactionid",
-                            "left_semi")
-    return salted_join(joined, products, "productid", "inner", hot,
-                       spread_by=["transactionid", "quantity", "subtotal"])
+        # Only tests existence.  Spark would move a semi-join ahead of the product join.
+        joined = sold.join(tables.salestransaction.select("transactionid").distinct(), "transactionid", "inner")
+    return joined.join(categories, "categoryid", "inner") if add_last else joined
 
 
 def enriched_sales_lines(tables: Tables) -> DataFrame:

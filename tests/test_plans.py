@@ -86,6 +86,16 @@ def test_exact_distinct_counts_are_two_level_aggregates(spark, sf):
     assert "keys=[category_name#" in plan and "transactionid#" in plan
 
 
+@pytest.mark.parametrize("name", ["category_revenue_all", "warehouse_category_revenue", "warehouse_category_revenue_all",
+                                  "region_category_rollup", "sales_lines_enriched_view"])
+def test_lines_are_exchanged_by_product_and_then_by_receipt_only(spark, sf, name):
+    """Distinct receipts are counted where the header join left the lines."""
+    plan = plan_text(getattr(jobs, name)(spark, sf), "simple")
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert not any("transactionid#" in line and "category_name#" in line for line in exchanges)
+    assert plan.index("hashpartitioning(transactionid#") < plan.index("hashpartitioning(productid#")
+
+
 def test_global_running_total_matches_a_sequential_scan(spark):
     rng = random.Random(3)
     rows = [(i, rng.randint(-50, 500)) for i in range(2000)]
