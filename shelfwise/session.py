@@ -12,6 +12,10 @@ fact table by an order of magnitude.  A join side is broadcast either
 because a row count proved it small (dimension tables, see
 ``bounded_broadcast``) or because adaptive execution measured its actual
 shuffle output below the adaptive threshold at run time.
+
+Exchanges begin with at least ``LEAST_PARTITIONS`` parts, of which adaptive
+execution merges small ones.  A session made for few cores would otherwise deal
+any number of receipt lines to a handful of tasks, which then sort on disk.
 """
 
 from __future__ import annotations
@@ -30,8 +34,14 @@ JOIN_PLANNING_CONF: dict[str, str] = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    # Receipt lines take over twenty times as much memory while they are joined and grouped.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32MB",
 }
 
+# Up to this many parts, Spark writes an exchange without sorting it first.
+LEAST_PARTITIONS = 200
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 RECOMMENDED_CONF: dict[str, str] = {
     **JOIN_PLANNING_CONF,
     "spark.ui.enabled": "false",
@@ -40,10 +50,13 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def apply_join_planning(spark: SparkSession) -> None:
-    """Set the join-planning settings above on a running session."""
+    """Set the join-planning settings above on a running session; a chosen number of first parts stays."""
     for key, value in JOIN_PLANNING_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if spark.conf.get(INITIAL_PARTITIONS, None) is None:
+        most = max(LEAST_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        spark.conf.set(INITIAL_PARTITIONS, str(most))
 
 
 def build_session(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import jobs
 from shelfwise.operators.windows import global_running_total
+from shelfwise.session import INITIAL_PARTITIONS, LEAST_PARTITIONS
 
 REPORTS = [
     "category_revenue", "warehouse_performance", "restock_alerts", "warehouse_category_revenue",
@@ -149,3 +150,16 @@ def test_no_hot_key_means_a_plain_join(spark):
     hot = hot_keys(flat, "k", 0.05)
     assert hot == []
     assert "_salt" not in plan_text(salted_join(flat, small, "k", "inner", hot), "simple")
+
+
+def test_exchanges_begin_with_many_parts(spark, sf):
+    """A session made for few cores still deals receipt lines to many tasks; a chosen number of parts stays."""
+    chosen = spark.conf.get(INITIAL_PARTITIONS)
+    try:
+        jobs.warehouse_category_revenue(spark, sf)
+        assert spark.conf.get(INITIAL_PARTITIONS) == chosen
+        spark.conf.unset(INITIAL_PARTITIONS)
+        plan = plan_text(jobs.warehouse_category_revenue(spark, sf))
+        assert f", {LEAST_PARTITIONS})" in plan
+    finally:
+        spark.conf.set(INITIAL_PARTITIONS, chosen)
