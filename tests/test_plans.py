@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 import random
+import re
+from datetime import date
 
 import pytest
 from conftest import plan_text
 from pyspark.sql import functions as F
 
 from shelfwise import jobs
+from shelfwise.operators import joins
 from shelfwise.operators.windows import global_running_total
+from shelfwise.plans.demand_breaks import weekly_receipts
 from shelfwise.session import INITIAL_PARTITIONS, LEAST_PARTITIONS
 
 REPORTS = [
@@ -163,3 +167,12 @@ def test_exchanges_begin_with_many_parts(spark, sf):
         assert f", {LEAST_PARTITIONS})" in plan
     finally:
         spark.conf.set(INITIAL_PARTITIONS, chosen)
+
+
+def _tasks_for_lines(df):
+    return set(re.findall(r"hashpartitioning\(transactionid#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan_text(df)))
+
+
+def test_demand_breaks_deal_more_lines_to_more_tasks(fixture_tables, monkeypatch):
+    monkeypatch.setattr(joins, "LINES_AT_ONCE", 2)
+    assert _tasks_for_lines(weekly_receipts(fixture_tables, date(2024, 1, 1), 4)) == {"5"}
