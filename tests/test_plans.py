@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise import jobs
 from shelfwise.operators import joins
 from shelfwise.operators.windows import global_running_total
+from shelfwise.plans.assortment import region_units
 from shelfwise.plans.demand_breaks import weekly_receipts
 from shelfwise.session import INITIAL_PARTITIONS, LEAST_PARTITIONS
 
@@ -176,3 +177,8 @@ def _tasks_for_lines(df):
 def test_demand_breaks_deal_more_lines_to_more_tasks(fixture_tables, monkeypatch):
     monkeypatch.setattr(joins, "LINES_AT_ONCE", 2)
     assert _tasks_for_lines(weekly_receipts(fixture_tables, date(2024, 1, 1), 4)) == {"5"}
+
+
+def test_assortment_gaps_deal_more_lines_to_more_tasks(fixture_tables, monkeypatch):
+    monkeypatch.setattr(joins, "LINES_AT_ONCE", 2)
+    assert _tasks_for_lines(region_units(fixture_tables)) == {"5"}
