@@ -13,6 +13,7 @@ is equivalent for inner joins and lets the bounds reach the scans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from math import ceil
 
@@ -142,15 +143,12 @@ def product_categories(tables: Tables, filters: Filters = NO_FILTERS) -> DataFra
     return p.join(category_attributes(tables, filters), "categoryid", "inner")
 
 
-def headers_with_warehouse(tables: Tables, filters: Filters = NO_FILTERS,
-                           strict_dates: bool = True) -> DataFrame:
-    """Receipt headers joined to their warehouse, with region/name/date filters."""
+def dated_headers(tables: Tables, filters: Filters = NO_FILTERS, strict_dates: bool = True) -> DataFrame:
+    """Receipt headers that pass the date filter; without one, those that have a date."""
     h = tables.salestransaction
     if strict_dates and filters.has_dates:
-        h = date_range_filter(h, "transactiondate", filters.start_date, filters.end_date)
-    elif strict_dates:
-        h = h.filter(F.col("transactiondate").isNotNull())
-    return h.join(warehouse_attributes(tables, filters), "warehouseid", "inner")
+        return date_range_filter(h, "transactiondate", filters.start_date, filters.end_date)
+    return h.filter(F.col("transactiondate").isNotNull()) if strict_dates else h
 
 
 # --- J1: one row per receipt line with all its attributes ---
@@ -168,22 +166,30 @@ def sales_lines(tables: Tables, filters: Filters = NO_FILTERS, with_warehouse: b
 
     Lines meet their products first and their headers last.  They then lie
     together by receipt, so distinct receipts are counted where the lines are.
-    Category attributes are added after that if they can be broadcast, so that
-    each line carries only an id through the exchanges.
+    Category and warehouse attributes are added after that if they can be
+    broadcast, so that lines and headers carry only ids through the exchanges.
     """
     lines = tables.salestransactionitem
-    categories = category_attributes(tables, filters)
-    add_last = _is_small(tables, "category")
-    products = tables.product.select("productid", F.col("name").alias("product_name"), "categoryid", "product_details").join(
-        categories.select("categoryid") if add_last else categories, "categoryid", "left_semi" if add_last else "inner")
+    products, add_categories = _kept_or_joined(
+        tables.product.select("productid", F.col("name").alias("product_name"), "categoryid", "product_details"),
+        category_attributes(tables, filters), "categoryid", _is_small(tables, "category"))
     hot = hot_keys(lines, "productid") if spread_hot_products else None
     sold = salted_join(lines, products, "productid", "inner", hot, spread_by=["transactionid", "quantity", "subtotal"])
-    if with_warehouse:
-        joined = sold.join(headers_with_warehouse(tables, filters, strict_dates=require_date), "transactionid", "inner")
-    else:
+    if not with_warehouse:
         # Only tests existence.  Spark would move a semi-join ahead of the product join.
-        joined = sold.join(tables.salestransaction.select("transactionid").distinct(), "transactionid", "inner")
-    return joined.join(categories, "categoryid", "inner") if add_last else joined
+        return add_categories(sold.join(tables.salestransaction.select("transactionid").distinct(), "transactionid", "inner"))
+    headers, add_warehouses = _kept_or_joined(
+        dated_headers(tables, filters, strict_dates=require_date), warehouse_attributes(tables, filters), "warehouseid",
+        _is_small(tables, "warehouse"))
+    return add_warehouses(add_categories(sold.join(headers, "transactionid", "inner")))
+
+
+def _kept_or_joined(rows: DataFrame, attributes: DataFrame, key: str,
+                    add_last: bool) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Rows that have attributes, and what adds these later; or rows with their attributes, and nothing to add."""
+    if add_last:
+        return rows.join(attributes.select(key), key, "left_semi"), lambda joined: joined.join(attributes, key, "inner")
+    return rows.join(attributes, key, "inner"), lambda joined: joined
 
 
 def enriched_sales_lines(tables: Tables) -> DataFrame:

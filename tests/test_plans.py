@@ -102,6 +102,15 @@ def test_lines_are_exchanged_by_product_and_then_by_receipt_only(spark, sf, name
     assert plan.index("hashpartitioning(transactionid#") < plan.index("hashpartitioning(productid#")
 
 
+def test_headers_are_exchanged_without_names_of_warehouses(spark, sf):
+    """Each receipt carries its warehouse's id; the few names are added where the lines meet their receipts."""
+    plan = plan_text(jobs.sales_lines_enriched_view(spark, sf), "simple")
+    headers = re.search(r"Exchange hashpartitioning\(transactionid#.*?FileScan parquet \[transactionid[^\n]*", plan[plan.rindex(
+        "Exchange hashpartitioning(transactionid#"):], re.S)[0]
+    assert "warehouseid#" in headers and "LeftSemi" in headers
+    assert not re.search(r"Project \[[^\n]*warehouse_name#", headers.split("BroadcastExchange")[0])
+
+
 def test_global_running_total_matches_a_sequential_scan(spark):
     rng = random.Random(3)
     rows = [(i, rng.randint(-50, 500)) for i in range(2000)]
