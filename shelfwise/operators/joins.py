@@ -17,7 +17,7 @@ from collections.abc import Callable
 from datetime import date
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.expressions import transaction_day
@@ -112,19 +112,27 @@ def lines_by_receipt(tables: Tables) -> DataFrame:
 # --- dimensions, renamed so that no two joined tables share a "name" column ---
 
 def warehouse_attributes(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
-    """(warehouseid, warehouse_name, location, region), filtered on region and name."""
+    """(warehouseid, warehouse_name, location, region, place), filtered on region and name.
+
+    ``place`` is one number for all warehouses of equal name, location and region.
+    """
     w = tables.warehouse.select(
         "warehouseid", F.col("name").alias("warehouse_name"), "location", "region"
     )
+    w = w.withColumn("place", F.min("warehouseid").over(Window.partitionBy("warehouse_name", "location", "region")))
     w = dimension_filter(w, filters, region_col="region", warehouse_col="warehouse_name")
     return F.broadcast(w) if _is_small(tables, "warehouse") else w
 
 
 def category_attributes(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:
-    """(categoryid, category_name, department_code), filtered on category name."""
+    """(categoryid, category_name, department_code, kind), filtered on category name.
+
+    ``kind`` is one number for all categories of equal name.
+    """
     c = tables.category.select(
         "categoryid", F.col("name").alias("category_name"), F.col("deptcode").alias("department_code")
     )
+    c = c.withColumn("kind", F.min("categoryid").over(Window.partitionBy("category_name")))
     c = dimension_filter(c, filters, category_col="category_name")
     return F.broadcast(c) if _is_small(tables, "category") else c
 

@@ -26,10 +26,12 @@ from shelfwise.functions.expressions import inventory_status, promotion_recommen
 from shelfwise.operators.aggregates import REVENUE_TYPE, sales_measures, units_sold_by_position
 from shelfwise.operators.filters import Filters, near_reorder_filter
 from shelfwise.operators.joins import (
+    category_attributes,
     inventory_positions,
     inventory_suppliers,
     product_sales,
     sales_lines,
+    warehouse_attributes,
     warehouse_transactions,
 )
 from shelfwise.operators.ordering import (
@@ -151,10 +153,14 @@ def restock_alerts_all(tables: Tables) -> DataFrame:
 
 def warehouse_category_unsorted(tables: Tables, filters: Filters = NO_FILTERS,
                                 all_time: bool = False) -> DataFrame:
+    """Lines are grouped by numbers, which take less room than names, and the names are added to the sums."""
     lines = sales_lines(tables, filters, with_warehouse=True, require_date=not all_time)
-    return lines.groupBy("warehouse_name", "location", "region", "category_name").agg(
+    sums = lines.groupBy("place", "kind").agg(
         *sales_measures("category_revenue", "units_sold", "transaction_count")
     )
+    places = warehouse_attributes(tables, filters).select("place", "warehouse_name", "location", "region").distinct()
+    kinds = category_attributes(tables, filters).select("kind", "category_name").distinct()
+    return sums.join(places, "place").join(kinds, "kind").select(WAREHOUSE_CATEGORY_COLUMNS)
 
 
 def warehouse_category_revenue(tables: Tables, filters: Filters = NO_FILTERS) -> DataFrame:

@@ -102,6 +102,13 @@ def test_lines_are_exchanged_by_product_and_then_by_receipt_only(spark, sf, name
     assert plan.index("hashpartitioning(transactionid#") < plan.index("hashpartitioning(productid#")
 
 
+def test_lines_are_grouped_by_numbers_of_warehouses_and_categories(spark, sf):
+    """Sums of equal names meet under one number; texts would take most of a task's memory."""
+    plan = plan_text(jobs.warehouse_category_revenue(spark, sf), "simple")
+    grouped = [line for line in plan.splitlines() if "HashAggregate(" in line and "transactionid#" in line]
+    assert grouped and not any("warehouse_name#" in line or "category_name#" in line for line in grouped)
+
+
 def test_headers_are_exchanged_without_names_of_warehouses(spark, sf):
     """Each receipt carries its warehouse's id; the few names are added where the lines meet their receipts."""
     plan = plan_text(jobs.sales_lines_enriched_view(spark, sf), "simple")
